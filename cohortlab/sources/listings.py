@@ -45,3 +45,22 @@ def read_current(spark: SparkSession, base_dir: str, name: str,
     if columns is not None:
         columns = key + [c for c in columns if c not in key]
     return current_rows(raw, key, VERSION_COLUMN, columns)
+
+
+# The published layout of each listing: column names and types, in file order.
+# Used as the explicit schema when listings arrive as CSV and to state checks
+# over every column.
+LISTING_SCHEMAS = {
+    "team_batting": "season int, Tm string, Num_Bat bigint, BatAge double, R_per_G double, G bigint, PA bigint, AB bigint, R bigint, H bigint, Doubles bigint, Triples bigint, HR bigint, RBI bigint, SB bigint, CS bigint, BB bigint, SO bigint, BA double, OBP double, SLG double, OPS double, OPS_plus bigint, TB bigint, GDP bigint, HBP bigint, SH bigint, SF bigint, IBB bigint, LOB bigint, fetched_at timestamp",
+    "player_batting": "season int, Rk bigint, Name string, Age bigint, Tm string, Lg string, G bigint, PA bigint, AB bigint, R bigint, H bigint, Doubles bigint, Triples bigint, HR bigint, RBI bigint, SB bigint, CS bigint, BB bigint, SO bigint, BA double, OBP double, SLG double, OPS double, OPS_plus bigint, TB bigint, GDP bigint, HBP bigint, SH bigint, SF bigint, IBB bigint, Pos_Summary string, Name_additional string, fetched_at timestamp",
+    "team_pitching": "season int, Tm string, Num_P bigint, PAge double, RA_per_G double, W bigint, L bigint, W_L_pct double, ERA double, G bigint, GS bigint, GF bigint, CG bigint, tSho bigint, cSho bigint, SV bigint, IP double, H bigint, R bigint, ER bigint, HR bigint, BB bigint, IBB bigint, SO bigint, HBP bigint, BK bigint, WP bigint, BF bigint, ERA_plus bigint, FIP double, WHIP double, H9 double, HR9 double, BB9 double, SO9 double, SO_per_W double, LOB bigint, fetched_at timestamp",
+    "player_pitching": "season int, Rk bigint, Name string, Age bigint, Tm string, Lg string, W bigint, L bigint, W_L_pct double, ERA double, G bigint, GS bigint, GF bigint, CG bigint, SHO bigint, SV bigint, IP double, H bigint, R bigint, ER bigint, HR bigint, BB bigint, IBB bigint, SO bigint, HBP bigint, BK bigint, WP bigint, BF bigint, ERA_plus bigint, FIP double, WHIP double, H9 double, HR9 double, BB9 double, SO9 double, SO_per_W double, Name_additional string, fetched_at timestamp",
+    "team_fielding": "season int, Tm string, Num_Fld bigint, RA_per_G double, DefEff double, G bigint, GS bigint, CG bigint, Inn double, Ch bigint, PO bigint, A bigint, E bigint, DP bigint, Fld_pct double, Rtot bigint, Rtot_per_yr bigint, Rdrs bigint, Rdrs_per_yr bigint, Rgood bigint, fetched_at timestamp",
+    "team_misc": "season int, Tm string, Attendance string, Attend_per_G string, BatAge double, PAge double, BPF bigint, PPF bigint, Num_HOF bigint, Num_AS bigint, Num_all_time_AS bigint, Est_Payroll string, Time string, Chall bigint, Succ bigint, Succ_pct string, Managers string, fetched_at timestamp",
+    "postseason": "season int, Tm string, Abb string, Postseason string, fetched_at timestamp",
+}
+
+
+def listing_columns(name: str) -> list[tuple[str, str]]:
+    """(column, Spark SQL type) pairs of a listing's published layout."""
+    return [tuple(part.strip().split(" ", 1)) for part in LISTING_SCHEMAS[name].split(",")]

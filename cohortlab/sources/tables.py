@@ -83,7 +83,15 @@ def upsert_current(batch: DataFrame, name: str, keys: Sequence[str],
     touched = batch.select(partition_col).distinct()
     existing = stored.join(touched, [partition_col], "left_semi").select(*columns)
     merged = reliable_checkpoint(current_rows(existing.unionByName(batch), keys, order_col))
-    (merged.select(*stored.columns).write
-           .option("partitionOverwriteMode", "dynamic")
-           .insertInto(full, overwrite=True))
+    conf = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(conf, None)
+    spark.conf.set(conf, "dynamic")
+    try:
+        merged.select(*stored.columns).write.insertInto(full, overwrite=True)
+    finally:
+        if previous is None:
+            spark.conf.unset(conf)
+        else:
+            spark.conf.set(conf, previous)
+    spark.catalog.refreshTable(full)
     return spark.table(full).select(*columns)
