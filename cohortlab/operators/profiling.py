@@ -109,35 +109,45 @@ def transpose(df: DataFrame, label: str, columns: Sequence[str]) -> DataFrame:
     return pivot_concat(long, "__column", label, "__value").withColumnRenamed("__column", label)
 
 
+def running_total(df: DataFrame, group: str, order: str, weight: str, output: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``output`` = sum of ``weight`` over rows of the same group with ``order`` <= this row's.
+
+    (group, order) must be unique, e.g. after a groupBy on both.  Distributed
+    prefix sum, no group held by one task: rows are range-partitioned on
+    (group, order), summed cumulatively inside each range partition, and the
+    per-partition totals (a table of at most partitions x groups rows) give
+    each partition's offset.
+    """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, group, order).withColumn("__pid", F.spark_partition_id())
+    local = ranged.withColumn("__cum", F.sum(weight).over(
+        Window.partitionBy("__pid", group).orderBy(order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    totals = local.groupBy("__pid", group).agg(F.max("__cum").alias("__part"))
+    offsets = totals.select("__pid", group, F.coalesce(F.sum("__part").over(
+        Window.partitionBy(group).orderBy("__pid")
+              .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"))
+    return (local.join(F.broadcast(offsets), ["__pid", group])
+                 .withColumn(output, F.col("__cum") + F.col("__offset"))
+                 .drop("__pid", "__cum", "__offset"))
+
+
 def exact_quantiles(long: DataFrame, group: str, value: str,
                     probabilities: Sequence[float] = (0.25, 0.5, 0.75),
                     partitions: int | None = None) -> DataFrame:
     """Exact lower quantiles per group: the smallest v with at least p x n values <= v.
 
-    Distributed selection, no group held by one task: distinct values are
-    counted, range-partitioned on (group, value), and given running counts
-    inside each range partition; the per-partition totals form a small table
-    (partitions x groups rows) whose prefix sums turn the local counts into
-    global ranks.  The value at rank ceil(p x n) is then picked per group.
+    Distinct values are counted, given global ranks by :func:`running_total`,
+    and the value whose rank range covers ceil(p x n) is picked per group.
     """
-    spark = long.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = (long.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
                    .groupBy(group, value).agg(F.count(F.lit(1)).alias("__c")))
-    ranged = counted.repartitionByRange(parts, group, value).withColumn("__pid", F.spark_partition_id())
-    local = ranged.withColumn("__cum", F.sum("__c").over(
-        Window.partitionBy("__pid", group).orderBy(value)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    totals = local.groupBy("__pid", group).agg(F.max("__cum").alias("__part"))
-    offsets = totals.select("__pid", group, F.coalesce(F.sum("__part").over(
-        Window.partitionBy(group).orderBy("__pid")
-              .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"),
-        "__part")
-    sizes = offsets.groupBy(group).agg(F.sum("__part").alias("__n"))
+    ranked = running_total(counted, group, value, "__c", "__rank", partitions)
+    sizes = counted.groupBy(group).agg(F.sum("__c").alias("__n"))
     targets = sizes.select(group, F.posexplode(F.array(*[F.ceil(F.lit(p) * F.col("__n"))
                                                           for p in probabilities])).alias("__j", "__k"))
-    ranked = (local.join(F.broadcast(offsets.drop("__part")), ["__pid", group])
-                   .select(group, value, "__c", (F.col("__cum") + F.col("__offset")).alias("__rank")))
     hits = (ranked.join(F.broadcast(targets), [group])
                   .where((F.col("__rank") - F.col("__c") < F.col("__k")) & (F.col("__k") <= F.col("__rank"))))
     wide = hits.groupBy(group).pivot("__j", list(range(len(probabilities)))).agg(F.first(value))
