@@ -185,9 +185,10 @@ def histogram_bins(df: DataFrame, columns: Sequence[str], bins: int = 10) -> Dat
 
     lo and hi are the column's min and max (widened by 0.5 each way when equal).
     A value x falls in bin floor(bins * (x - lo) / (hi - lo)) + 1, capped at
-    ``bins``.  One aggregate finds every column's bounds; a second computes
-    each row's bin per column and counts every (column, bin) cell in the same
-    pass, combined map-side; nothing is unpivoted, shuffled by row or joined.
+    ``bins``.  One aggregate finds every column's bounds; a second pass
+    computes each row's bin per column and counts (column, bin) cells with a
+    map-side combine, so the shuffle carries at most columns x bins rows per
+    task; empty bins come from a small generated grid.
     """
     spark = df.sparkSession
     edges = []
@@ -202,18 +203,16 @@ def histogram_bins(df: DataFrame, columns: Sequence[str], bins: int = 10) -> Dat
         (F.least(F.floor(F.lit(float(bins)) * (quote(c).cast("double") - F.lit(lo)) / F.lit(hi - lo)) + 1,
                  F.lit(bins)) if lo is not None else F.lit(None).cast("bigint")).alias(f"b{i}")
         for i, (c, (lo, hi)) in enumerate(zip(columns, edges))])
-    wide = binned.agg(*[F.count_if(F.col(f"b{i}") == j).alias(f"c{i}_{j}")
-                        for i in range(len(columns)) for j in range(1, bins + 1)])
-    counts = _stack(wide, "feature", columns,
-                    [[f"c{i}_{j}" for j in range(1, bins + 1)] for i in range(len(columns))],
-                    [f"b{j}" for j in range(1, bins + 1)])
-    long = counts.select("feature", F.posexplode(F.array(*[F.col(f"b{j}") for j in range(1, bins + 1)]))
-                         .alias("__j", "rows"))
+    pairs = ", ".join(f"'{c}', b{i}" for i, c in enumerate(columns))
+    counts = (binned.selectExpr(f"stack({len(columns)}, {pairs}) AS (feature, bin)")
+                    .where(F.col("bin").isNotNull())
+                    .groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("rows")))
     geometry = spark.createDataFrame(
         [(c, lo, None if lo is None else (hi - lo) / float(bins)) for c, (lo, hi) in zip(columns, edges)],
         "feature string, lo double, w double")
-    return (long.join(F.broadcast(geometry), ["feature"])
-                .select("feature", (F.col("__j") + 1).cast("int").alias("bin"),
-                        (F.col("lo") + F.col("__j") * F.col("w")).alias("lower"),
-                        (F.col("lo") + (F.col("__j") + 1) * F.col("w")).alias("upper"),
-                        F.col("rows").cast("bigint").alias("rows")))
+    grid = geometry.select("feature", "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    return (grid.join(counts, ["feature", "bin"], "left")
+                .select("feature", F.col("bin").cast("int").alias("bin"),
+                        (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower"),
+                        (F.col("lo") + F.col("bin") * F.col("w")).alias("upper"),
+                        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))

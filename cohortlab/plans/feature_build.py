@@ -329,3 +329,29 @@ TEAM_COUNTS_WITH_LABEL_SQL = with_ctes(
       "(SELECT season, Abb, Post FROM postseason_labels) l "
       "ON b.season = l.season AND b.Abb = l.Abb")
 SEASON_FEATURE_TABLE_SQL = with_ctes(["feature_table"], "SELECT * FROM feature_table")
+
+
+# ---------------------------------------------------------------- publish
+
+def publish_feature_table(features: DataFrame, table: str, csv_path: str) -> DataFrame:
+    """Write the feature table to a CSV folder and overwrite a catalog table; return the table.
+
+    The feature table is checkpointed first, so the two sinks write the same
+    rows without running the feature build twice.
+    """
+    from cohortlab.session import reliable_checkpoint
+    from cohortlab.sources.files import write_csv
+    from cohortlab.sources.tables import overwrite_table
+    fixed = reliable_checkpoint(features)
+    write_csv(fixed, csv_path)
+    return overwrite_table(fixed, table, partition_by=())
+
+
+def multi_season_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All seasons' feature rows, published to a fresh CSV folder and the feature_table catalog table."""
+    from cohortlab.session import scratch_path
+    features = build_season_feature_table(Listings.from_dir(spark, base_dir))
+    return publish_feature_table(features, "feature_table", scratch_path(spark, "feature_table_csv"))
+
+
+MULTI_SEASON_DATASET_SQL = SEASON_FEATURE_TABLE_SQL

@@ -17,6 +17,7 @@ from cohortlab.plans import baseball as B
 from cohortlab.plans.feature_build import build_season_feature_table
 from cohortlab.plans.listings import Listings
 from cohortlab.plans.oracle import define, with_ctes
+from cohortlab.session import reliable_checkpoint
 
 PROFILED = B.FEATURES + [B.LABEL]          # histogram and summary columns
 MODELLING_FEATURES = [B.MODELLING_RENAMES.get(c, c) for c in B.FEATURES]
@@ -24,8 +25,15 @@ SPLIT_SEED = 4321
 TEST_SHARE = 0.3
 
 
-def _features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return build_season_feature_table(Listings.from_dir(spark, base_dir))
+def _features(spark: SparkSession, base_dir: str, passes: int = 1) -> DataFrame:
+    """The feature table; checkpointed when the job reads it more than once.
+
+    The checkpoint stores the (small) feature table in the shared checkpoint
+    folder, so a second pass reads it back instead of re-running the feature
+    build from the raw listings.
+    """
+    features = build_season_feature_table(Listings.from_dir(spark, base_dir))
+    return reliable_checkpoint(features) if passes > 1 else features
 
 
 def class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,7 +43,7 @@ def class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, mean, sample stddev, min, exact quartiles and max of every feature and the label."""
-    s = P.summary_statistics(_features(spark, base_dir), PROFILED)
+    s = P.summary_statistics(_features(spark, base_dir, passes=2), PROFILED)
     return s.select("feature", "count", "mean", "stddev", "min",
                     F.col("p0").alias("q1"), F.col("p1").alias("median"), F.col("p2").alias("q3"), "max")
 
@@ -53,7 +61,7 @@ def missing_value_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten equal-width bins per feature and the label, empty bins included."""
-    return P.histogram_bins(_features(spark, base_dir), PROFILED, bins=10)
+    return P.histogram_bins(_features(spark, base_dir, passes=2), PROFILED, bins=10)
 
 
 def feature_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,7 +97,7 @@ def build_modelling_table(features: DataFrame) -> DataFrame:
 
 def modelling_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The scaled modelling rows (bounds fitted on all feature rows)."""
-    return build_modelling_table(_features(spark, base_dir))
+    return build_modelling_table(_features(spark, base_dir, passes=2))
 
 
 def build_split(features: DataFrame) -> DataFrame:
@@ -122,7 +130,7 @@ def build_train_fitted_scaling(features: DataFrame) -> DataFrame:
 
 def train_fitted_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
     """Modelling rows with their split, scaled by bounds fitted on the training split."""
-    return build_train_fitted_scaling(_features(spark, base_dir))
+    return build_train_fitted_scaling(_features(spark, base_dir, passes=2))
 
 
 # ------------------------------------------------------------ oracle SQL
