@@ -3,7 +3,7 @@
 All rules of a preset are evaluated in one aggregate (one ``count_if`` per
 rule), so ten rules cost one shuffle rather than ten aggregates joined back
 together.  Members that pass no rule are filtered out before the shuffle,
-which both shrinks it and keeps the reference semantics: a group none of whose
+which both shrinks it and keeps the intended semantics: a group none of whose
 members passes any rule is absent, not a row of zeros.
 """
 
