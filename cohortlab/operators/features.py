@@ -1,7 +1,7 @@
 """Model inputs: vectors, min-max scaling, correlation and a repeatable split.
 
-Scaling is fitted with one aggregate (min and max of every column, packed in
-one struct-valued scalar subquery) and applied with one projection, instead
+Scaling is fitted with one aggregate (min and max of every column, two
+numbers per column, collected) and applied with one projection, instead
 of one assembler and one scaler per column.  The train/test split and the
 cross-validation folds are pure functions of a seed and the row key, so they
 do not change with partitioning, row order or the number of executors.

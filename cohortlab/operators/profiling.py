@@ -3,15 +3,14 @@
 Wide statistics are computed in one aggregate over the wide table (one
 expression per column), so each costs one pass with map-side combining and a
 one-row shuffle; ``stack`` then turns the wide result row into one row per
-column.  Bounds needed by a second expression (histogram edges, scaling) are
-taken from a single struct-valued scalar subquery, which Spark evaluates once
-and reuses, so the whole operator stays one lazy plan.
+column.  Bounds needed by a second pass (histogram edges, scaling) come from
+one aggregate whose result has two numbers per column; that is collected,
+since it never grows with the rows, and used as literals in the second pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

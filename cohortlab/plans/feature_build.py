@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import binary_label, fill_numeric_nulls, parse_currency, parse_grouped_number
+from cohortlab.functions.columns import binary_label, parse_currency, parse_grouped_number
 from cohortlab.functions.rules import keep_rows
 from cohortlab.operators.combine import join_many
 from cohortlab.operators.counting import threshold_counts

@@ -20,9 +20,9 @@ from cohortlab.functions.columns import parse_currency, parse_grouped_number, qu
 from cohortlab.operators.combine import join_many
 from cohortlab.plans import baseball as B
 from cohortlab.plans.listings import Listings
-from cohortlab.plans.oracle import define, with_ctes
+from cohortlab.plans.oracle import with_ctes
 from cohortlab.sources.listings import LISTINGS, VERSION_COLUMN, listing_columns, listing_key
-from cohortlab.sources.tables import append_table, overwrite_table, table_name_for, upsert_current
+from cohortlab.sources.tables import overwrite_table, table_name_for, upsert_current
 
 QUARANTINE_TABLE = "quarantine"
 

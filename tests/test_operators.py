@@ -7,7 +7,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import (binary_label, drop_columns, fill_numeric_nulls, parse_currency,
                                          parse_grouped_number, rename_columns, select_columns)
