@@ -100,6 +100,14 @@ def modelling_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_modelling_table(_features(spark, base_dir, passes=2))
 
 
+def modelling_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The summary of the scaled modelling table: every feature's spread after scaling."""
+    scaled = reliable_checkpoint(build_modelling_table(_features(spark, base_dir, passes=2)))
+    s = P.summary_statistics(scaled, MODELLING_FEATURES + [B.LABEL])
+    return s.select("feature", "count", "mean", "stddev", "min",
+                    F.col("p0").alias("q1"), F.col("p1").alias("median"), F.col("p2").alias("q3"), "max")
+
+
 def build_split(features: DataFrame) -> DataFrame:
     return train_test_split(features.select(B.SEASON, B.CODE, *[c for c in features.columns
                                                               if c not in (B.SEASON, B.CODE)]),
@@ -149,8 +157,7 @@ CLASS_BALANCE_SQL = with_ctes(
     ["feature_table"],
     "SELECT season, Post, count(*)::BIGINT AS rows FROM feature_table "
     "GROUP BY GROUPING SETS ((season, Post), (Post))")
-FEATURE_SUMMARY_SQL = with_ctes(
-    ["feature_long"],
+_SUMMARY_SELECT = (
     "SELECT feature, count(value)::BIGINT AS count, avg(value) AS mean, stddev_samp(value) AS stddev, "
     "min(value) AS min, "
     "min(value) FILTER (WHERE rn >= ceil(0.25 * n)) AS q1, "
@@ -159,6 +166,7 @@ FEATURE_SUMMARY_SQL = with_ctes(
     "(SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY value) AS rn, "
     "count(*) OVER (PARTITION BY feature) AS n FROM feature_long WHERE value IS NOT NULL) "
     "GROUP BY feature")
+FEATURE_SUMMARY_SQL = with_ctes(["feature_long"], _SUMMARY_SELECT)
 MISSING_VALUE_AUDIT_SQL = with_ctes(
     ["feature_table"],
     "\nUNION ALL\n".join(
@@ -213,6 +221,14 @@ MODELLING_TABLE_SQL = with_ctes(
     ["feature_table"],
     "SELECT season, Abb, Post, " + ", ".join(_scaled(c, n, "f") for c, n in zip(B.FEATURES, MODELLING_FEATURES))
     + " FROM feature_table f, " + _bounds("feature_table"))
+define("modelling_rows",
+       "SELECT season, Abb, Post, " + ", ".join(_scaled(c, n, "f") for c, n in zip(B.FEATURES, MODELLING_FEATURES))
+       + " FROM feature_table f, " + _bounds("feature_table"), ("feature_table",))
+define("modelling_long",
+       "SELECT feature, value FROM (UNPIVOT (SELECT " + ", ".join(f"{c}::DOUBLE AS {c}" for c in MODELLING_FEATURES + [B.LABEL])
+       + " FROM modelling_rows) ON " + ", ".join(MODELLING_FEATURES + [B.LABEL]) + " INTO NAME feature VALUE value)",
+       ("modelling_rows",))
+MODELLING_SUMMARY_SQL = with_ctes(["modelling_long"], _SUMMARY_SELECT.replace("feature_long", "modelling_long"))
 TRAIN_TEST_SPLIT_SQL = with_ctes(["feature_split"], "SELECT season, Abb, split FROM feature_split")
 SPLIT_CLASS_BALANCE_SQL = with_ctes(
     ["feature_split"], "SELECT split, Post, count(*)::BIGINT AS rows FROM feature_split GROUP BY 1, 2")

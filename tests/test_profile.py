@@ -16,6 +16,7 @@ CASES = [
     (pr.feature_vectors, pr.FEATURE_VECTORS_SQL),
     (pr.scaler_bounds, pr.SCALER_BOUNDS_SQL),
     (pr.modelling_table, pr.MODELLING_TABLE_SQL),
+    (pr.modelling_summary, pr.MODELLING_SUMMARY_SQL),
     (pr.train_test_assignment, pr.TRAIN_TEST_SPLIT_SQL),
     (pr.split_class_balance, pr.SPLIT_CLASS_BALANCE_SQL),
     (pr.train_fitted_scaling, pr.TRAIN_FITTED_SCALING_SQL),
