@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlab.functions.columns import parse_currency, parse_grouped_number, quote
+from cohortlab.functions.columns import parse_currency, quote
 from cohortlab.operators.combine import join_many
 from cohortlab.plans import baseball as B
 from cohortlab.plans.listings import Listings
@@ -99,7 +99,7 @@ def bad_row_reason(name: str) -> Column | None:
     """
     if name == "team_misc":
         return F.nullif(F.concat_ws("; ",
-                                    F.when(parse_grouped_number(B.ATTENDANCE_TEXT).isNull(),
+                                    F.when(parse_currency(B.ATTENDANCE_TEXT).isNull(),
                                            F.lit("Attendance is not a number")),
                                     F.when(parse_currency(B.PAYROLL_TEXT).isNull(),
                                            F.lit("Est_Payroll is not a number"))), F.lit(""))
@@ -311,7 +311,7 @@ SEASON_ROW_COUNTS_SQL = with_ctes(
         f"ON r.season = c.season" for n in LISTINGS))
 
 _BAD = {
-    "team_misc": "TRY_CAST(replace(Attendance, ',', '') AS DOUBLE) IS NULL OR "
+    "team_misc": "TRY_CAST(regexp_replace(Attendance, '[$,]', '', 'g') AS DOUBLE) IS NULL OR "
                  "TRY_CAST(regexp_replace(Est_Payroll, '[$,]', '', 'g') AS DOUBLE) IS NULL",
     "postseason": "Postseason IS NULL OR Postseason NOT IN ('Y', 'N')",
 }
