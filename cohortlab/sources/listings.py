@@ -32,9 +32,15 @@ def listing_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_listing(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """All rows of one listing, repeats and superseded versions included."""
-    return spark.read.parquet(listing_path(base_dir, name))
+def read_listing(spark: SparkSession, base_dir: str, name: str, infer_schema: bool = False) -> DataFrame:
+    """All rows of one listing, repeats and superseded versions included.
+
+    The listing's published layout is passed as the schema, which skips the
+    schema-inference job that a Parquet read otherwise runs per listing;
+    ``infer_schema=True`` reads whatever layout the files have instead.
+    """
+    reader = spark.read if infer_schema else spark.read.schema(LISTING_SCHEMAS[name])
+    return reader.parquet(listing_path(base_dir, name))
 
 
 def read_current(spark: SparkSession, base_dir: str, name: str,
