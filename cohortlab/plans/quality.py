@@ -115,11 +115,12 @@ def build_raw_input_validation(listings: Listings) -> DataFrame:
         counts = _version_counts(listings.raw(name), name)
         reason = bad_row_reason(name)
         if reason is None:
-            bad = counts.select(B.SEASON, F.lit(0).cast("bigint").alias("bad_rows"))
+            checked = counts.withColumn("bad_rows", F.lit(0).cast("bigint"))
         else:
             bad = (listings.current(name).groupBy(B.SEASON)
                    .agg(F.count_if(reason.isNotNull()).alias("bad_rows")))
-        parts.append(counts.join(bad, [B.SEASON], "left").select(
+            checked = counts.join(bad, [B.SEASON], "left")
+        parts.append(checked.select(
             F.lit(name).alias("table_name"), B.SEASON, "rows",
             (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
             (F.col("distinct_rows") - F.col("current_rows")).alias("superseded_rows"),
