@@ -18,10 +18,12 @@ from cohortlab.plans.feature_build import build_season_feature_table
 from cohortlab.plans.listings import Listings
 from cohortlab.plans.oracle import define, with_ctes
 from cohortlab.session import reliable_checkpoint
+from cohortlab.sources.tables import overwrite_table
 
 PROFILED = B.FEATURES + [B.LABEL]          # histogram and summary columns
 MODELLING_FEATURES = [B.MODELLING_RENAMES.get(c, c) for c in B.FEATURES]
 SPLIT_SEED = 4321
+MODELLING_TABLE = "modelling_table"
 TEST_SHARE = 0.3
 
 
@@ -96,8 +98,12 @@ def build_modelling_table(features: DataFrame) -> DataFrame:
 
 
 def modelling_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The scaled modelling rows (bounds fitted on all feature rows)."""
-    return build_modelling_table(_features(spark, base_dir, passes=2))
+    """The scaled modelling rows (bounds fitted on all feature rows), stored and read back.
+
+    The rows overwrite the ``modelling_table`` catalog table, which later
+    analyses read instead of repeating the feature build.
+    """
+    return overwrite_table(build_modelling_table(_features(spark, base_dir, passes=2)), MODELLING_TABLE)
 
 
 def modelling_summary(spark: SparkSession, base_dir: str) -> DataFrame:
