@@ -16,12 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# ISO 8601 with microseconds and offset: CSV round trips keep full timestamp precision.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def read_season_csv(spark: SparkSession, paths: str | Sequence[str],
-                    schema: T.StructType | None = None,
+                    schema: T.StructType | str | None = None,
                     season_pattern: str = r"(\d{4})[^/]*$") -> DataFrame:
     """Comma-separated files with a header; ``season`` is taken from the file name."""
-    reader = spark.read.option("header", True).option("sep", ",")
+    reader = (spark.read.option("header", True).option("sep", ",")
+                   .option("timestampFormat", TIMESTAMP_FORMAT))
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     else:
@@ -34,15 +38,20 @@ def read_season_csv(spark: SparkSession, paths: str | Sequence[str],
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write CSV with a header; by default fail if ``path`` exists.
 
+    Text is written as is (no trimming) and timestamps keep microseconds, so
+    :func:`read_csv` with the same schema gives back the same rows.
+
     ``single_file=True`` funnels the rows through one writer task and is meant
     for small, final tables only; large outputs keep one file per partition.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).option("header", True).csv(path)
+    (out.write.mode(mode).option("header", True).option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read back a CSV folder written by :func:`write_csv`."""
-    reader = spark.read.option("header", True)
+    reader = spark.read.option("header", True).option("timestampFormat", TIMESTAMP_FORMAT)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)

@@ -29,7 +29,7 @@ def test_season_csv_folders_round_trip(spark, sf0001):
     raw = spark.read.parquet(listing_path(sf0001, "team_batting"))
     root = tempfile.mkdtemp(prefix="csv-seasons-")
     pdf = raw.toPandas()
-    pdf["fetched_at"] = pdf["fetched_at"].dt.strftime("%Y-%m-%dT%H:%M:%SZ")
+    pdf["fetched_at"] = pdf["fetched_at"].dt.strftime("%Y-%m-%dT%H:%M:%S.%f+00:00")
     for season, part in pdf.groupby("season"):
         os.makedirs(os.path.join(root, str(season)))
         part.drop(columns=["season"]).to_csv(os.path.join(root, str(season), f"team_batting_{season}.csv"),
