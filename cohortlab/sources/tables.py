@@ -1,9 +1,13 @@
-"""Stored tables in the session catalog: overwrite, read back, upsert current rows.
-
-On a cluster the catalog's warehouse lives on shared storage, so these tables
-are the job's database: predictions are overwritten and read back, bad input
-rows are set aside in a quarantine table, and the current version of each
-listing row is kept in a table that later fetches are merged into.
+"""Stored tables: overwrite, read back, and upsert current rows.
+
+Each stored table is a Parquet folder under ``<spark.sql.warehouse.dir>/cohortlab_tables``
+(shared storage on a cluster), registered in the session catalog as an
+external table in the ``cohortlab`` database.  Reads go to the folder itself,
+so a table written by an earlier application is found again whether the
+catalog is a persistent metastore or the in-memory default.  Predictions are
+overwritten and read back, bad input rows are set aside in a quarantine
+table, and the current version of each listing row is kept in a table that
+later fetches are merged into.
 """
 
 from __future__ import annotations
@@ -12,12 +16,14 @@ import hashlib
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.operators.current import current_rows
 from cohortlab.session import reliable_checkpoint
 
 DEFAULT_DATABASE = "cohortlab"
+TABLES_FOLDER = "cohortlab_tables"
 
 
 def qualified(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE) -> str:
@@ -39,23 +45,44 @@ def table_name_for(base: str, source: str) -> str:
     return f"{clean}_{source_suffix(source)}"
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds stored table ``name``."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{warehouse}/{TABLES_FOLDER}/{name}"
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """The stored table ``name`` as it is now on storage."""
+    return spark.read.parquet(table_location(spark, name))
+
+
+def table_exists(spark: SparkSession, name: str) -> bool:
+    try:
+        read_table(spark, name).schema
+    except AnalysisException:
+        return False
+    return True
+
+
+def _register(spark: SparkSession, name: str, partitioned: bool) -> None:
+    """Make the stored folder visible in the catalog as an external table."""
+    full = qualified(spark, name)
+    location = table_location(spark, name).replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION '{location}'")
+    if partitioned:
+        spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {full}")
+
+
 def overwrite_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace table ``name`` with ``df`` and return the table as read back."""
+    """Replace stored table ``name`` with ``df`` and return the table as read back."""
     spark = df.sparkSession
-    full = qualified(spark, name)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(full)
-    return spark.table(full)
-
-
-def append_table(df: DataFrame, name: str) -> DataFrame:
-    """Append ``df`` to table ``name`` (created on first use); return the whole table."""
-    spark = df.sparkSession
-    full = qualified(spark, name)
-    df.write.mode("append").format("parquet").saveAsTable(full)
-    return spark.table(full)
+    writer.save(table_location(spark, name))
+    _register(spark, name, bool(partition_by))
+    return read_table(spark, name).select(*df.columns)
 
 
 def upsert_current(batch: DataFrame, name: str, keys: Sequence[str],
@@ -71,27 +98,27 @@ def upsert_current(batch: DataFrame, name: str, keys: Sequence[str],
     the write never reads the files it replaces.
     """
     spark = batch.sparkSession
-    full = qualified(spark, name)
     keys = list(keys)
     columns = list(batch.columns)
-    if not spark.catalog.tableExists(full):
+    location = table_location(spark, name)
+    if not table_exists(spark, name):
         merged = current_rows(batch, keys, order_col)
-        (merged.write.mode("overwrite").format("parquet")
-               .partitionBy(partition_col).saveAsTable(full))
-        return spark.table(full).select(*columns)
-    stored = spark.table(full)
-    touched = batch.select(partition_col).distinct()
-    existing = stored.join(touched, [partition_col], "left_semi").select(*columns)
-    merged = reliable_checkpoint(current_rows(existing.unionByName(batch), keys, order_col))
-    conf = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(conf, None)
-    spark.conf.set(conf, "dynamic")
-    try:
-        merged.select(*stored.columns).write.insertInto(full, overwrite=True)
-    finally:
-        if previous is None:
-            spark.conf.unset(conf)
-        else:
-            spark.conf.set(conf, previous)
-    spark.catalog.refreshTable(full)
-    return spark.table(full).select(*columns)
+        merged.write.mode("overwrite").format("parquet").partitionBy(partition_col).save(location)
+    else:
+        stored = read_table(spark, name).select(*columns)
+        touched = batch.select(partition_col).distinct()
+        existing = stored.join(touched, [partition_col], "left_semi")
+        merged = reliable_checkpoint(current_rows(existing.unionByName(batch), keys, order_col))
+        conf = "spark.sql.sources.partitionOverwriteMode"
+        previous = spark.conf.get(conf, None)
+        spark.conf.set(conf, "dynamic")
+        try:
+            (merged.write.mode("overwrite").format("parquet").option("partitionOverwriteMode", "dynamic")
+                   .partitionBy(partition_col).save(location))
+        finally:
+            if previous is None:
+                spark.conf.unset(conf)
+            else:
+                spark.conf.set(conf, previous)
+    _register(spark, name, partitioned=True)
+    return read_table(spark, name).select(*columns)

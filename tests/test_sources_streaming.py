@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortlab.plans import quality as q
 from cohortlab.sources.files import read_csv, read_season_csv, write_csv
 from cohortlab.sources.listings import LISTING_SCHEMAS, listing_path
-from cohortlab.sources.tables import qualified
+from cohortlab.sources.tables import qualified, read_table
 from cohortlab.streaming.refetch import start_current_table_upserts
 from tests.oracle_check import assert_same
 
@@ -21,7 +21,8 @@ def test_stream_of_fetches_builds_the_current_table(spark, sf0001):
     start_current_table_upserts(spark, folder, "player_batting", "stream_current", ckpt).awaitTermination()
     raw.where(~early).write.mode("append").parquet(folder)
     start_current_table_upserts(spark, folder, "player_batting", "stream_current", ckpt).awaitTermination()
-    table = spark.table(qualified(spark, "stream_current")).select(*raw.columns)
+    table = read_table(spark, "stream_current").select(*raw.columns)
+    assert spark.table(qualified(spark, "stream_current")).count() == table.count()
     assert_same(table, sf0001, q.CURRENT_PLAYER_BATTING_SQL)
 
 
