@@ -49,3 +49,11 @@ def test_csv_sink_round_trip(spark, sf0001):
     back = read_csv(spark, out, schema=df.schema)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
     assert back.where(F.col("Postseason").isNull()).count() == df.where(F.col("Postseason").isNull()).count()
+
+
+def test_partitioned_jdbc_read_needs_bounds(spark):
+    import pytest
+
+    from cohortlab.sources.jdbc import read_jdbc
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none://unused", "predictions", partition_column="season", lower_bound=2006)
