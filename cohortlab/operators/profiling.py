@@ -124,6 +124,11 @@ def running_total(df: DataFrame, group: str, order: str, weight: str, output: st
     local = ranged.withColumn("__cum", F.sum(weight).over(
         Window.partitionBy("__pid", group).orderBy(order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        # Both uses below must see the same partition ids; Spark normally reuses the one
+        # range exchange for both, and without that reuse the rows are materialised once.
+        from cohortlab.session import reliable_checkpoint
+        local = reliable_checkpoint(local)
     totals = local.groupBy("__pid", group).agg(F.max("__cum").alias("__part"))
     offsets = totals.select("__pid", group, F.coalesce(F.sum("__part").over(
         Window.partitionBy(group).orderBy("__pid")
