@@ -92,13 +92,30 @@ def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Sequence[str],
     return cast_df.unpivot(list(ids), list(columns), name, value)
 
 
+def sorted_concat(value: str, count: str) -> Column:
+    """Aggregate: the group's values in ascending order, each repeated ``count`` times, joined.
+
+    Used after counting each distinct value per group, so the collected list
+    holds distinct values, not every row of a hot group.
+    """
+    pairs = F.array_sort(F.collect_list(F.struct(F.col(value).alias("v"), F.col(count).alias("n"))))
+    return F.array_join(F.transform(pairs, lambda p: F.repeat(p["v"], p["n"].cast("int"))), "")
+
+
 def pivot_concat(df: DataFrame, row: str, column: str, value: str,
                  values: Sequence[object] | None = None, empty: str = "") -> DataFrame:
-    """Long to wide; colliding values are sorted and concatenated, empty cells become ``empty``."""
-    grouped = df.groupBy(quote(row))
+    """Long to wide; colliding values are sorted and concatenated, empty cells become ``empty``.
+
+    Each (row, column, value) is counted first, with a map-side combine, so a
+    cell that many rows share costs one collected entry per distinct value.
+    Null values keep their row in the output but add no text.
+    """
+    counted = (df.groupBy(quote(row), quote(column), quote(value).cast("string").alias("__v"))
+                 .agg(F.count(F.lit(1)).alias("__n")))
+    grouped = counted.groupBy(quote(row))
     pivoted = (grouped.pivot(column, list(values)) if values is not None else grouped.pivot(column))
-    wide = pivoted.agg(F.concat_ws("", F.array_sort(F.collect_list(quote(value).cast("string")))))
-    return wide.select(quote(row), *[F.coalesce(quote(c), F.lit(empty)).alias(c)
+    wide = pivoted.agg(sorted_concat("__v", "__n"))
+    return wide.select(quote(row), *[F.coalesce(quote(str(c)), F.lit(empty)).alias(str(c))
                                      for c in wide.columns if c != row])
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from cohortlab.functions.columns import parse_currency, quote
 from cohortlab.operators.combine import join_many
+from cohortlab.operators.profiling import pivot_concat
 from cohortlab.plans import baseball as B
 from cohortlab.plans.listings import Listings
 from cohortlab.plans.oracle import with_ctes
@@ -290,9 +291,8 @@ def build_postseason_history_wide(listings: Listings, seasons: list[int] | None
     cur = listings.current("postseason", [B.CODE, "Postseason"])
     if seasons is None:
         seasons = sorted(r[0] for r in cur.select(B.SEASON).distinct().collect())
-    wide = (cur.groupBy(B.CODE).pivot(B.SEASON, seasons)
-               .agg(F.concat_ws("", F.array_sort(F.collect_list("Postseason")))))
-    return wide.select(B.CODE, *[F.coalesce(F.col(str(s)), F.lit("")).alias(str(s)) for s in seasons])
+    wide = pivot_concat(cur, B.CODE, B.SEASON, "Postseason", seasons)
+    return wide.select(B.CODE, *[str(s) for s in seasons])
 
 
 def postseason_history_wide(spark: SparkSession, base_dir: str) -> DataFrame:

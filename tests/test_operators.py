@@ -248,3 +248,10 @@ def test_missing_value_audit_counts_nan_only_for_floats(spark):
     df = spark.createDataFrame([(None, float("nan"), "x"), (1, 2.0, None)], "a int, b double, c string")
     got = {r.column_name: r.missing for r in P.missing_value_audit(df).collect()}
     assert got == {"a": 1, "b": 1, "c": 1}
+
+
+def test_pivot_concat_repeats_and_null_only_rows(spark):
+    long = spark.createDataFrame([("A", 2006, "Y"), ("A", 2006, "Y"), ("A", 2006, "N"), ("C", 2007, None)],
+                                 "Abb string, season int, flag string")
+    w = P.pivot_concat(long, "Abb", "season", "flag", [2006, 2007]).orderBy("Abb").collect()
+    assert [(r.Abb, r["2006"], r["2007"]) for r in w] == [("A", "NYY", ""), ("C", "", "")]
