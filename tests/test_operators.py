@@ -255,3 +255,16 @@ def test_pivot_concat_repeats_and_null_only_rows(spark):
                                  "Abb string, season int, flag string")
     w = P.pivot_concat(long, "Abb", "season", "flag", [2006, 2007]).orderBy("Abb").collect()
     assert [(r.Abb, r["2006"], r["2007"]) for r in w] == [("A", "NYY", ""), ("C", "", "")]
+
+
+def test_command_line_runner_writes_each_result(spark, sf0001, tmp_path):
+    from cohortlab import cli
+    from cohortlab.plans import feature_build as fb
+    assert "season_feature_table" in cli.jobs() and "model_comparison" in cli.jobs()
+    seconds = cli.run(spark, sf0001, str(tmp_path), ["season_feature_table", "class_balance"])
+    assert set(seconds) == {"season_feature_table", "class_balance"}
+    back = spark.read.parquet(str(tmp_path / "season_feature_table"))
+    ft = fb.season_feature_table(spark, sf0001)
+    assert back.columns == ft.columns and back.exceptAll(ft).count() == 0 and ft.exceptAll(back).count() == 0
+    with pytest.raises(KeyError):
+        cli.run(spark, sf0001, str(tmp_path), ["no_such_job"])
