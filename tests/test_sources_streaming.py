@@ -24,6 +24,10 @@ def test_stream_of_fetches_builds_the_current_table(spark, sf0001):
     table = read_table(spark, "stream_current").select(*raw.columns)
     assert spark.table(qualified(spark, "stream_current")).count() == table.count()
     assert_same(table, sf0001, q.CURRENT_PLAYER_BATTING_SQL)
+    # A replay of every file (as after losing the stream's checkpoint) changes nothing.
+    replay = tempfile.mkdtemp(prefix="stream-replay-")
+    start_current_table_upserts(spark, folder, "player_batting", "stream_current", replay).awaitTermination()
+    assert_same(read_table(spark, "stream_current").select(*raw.columns), sf0001, q.CURRENT_PLAYER_BATTING_SQL)
 
 
 def test_season_csv_folders_round_trip(spark, sf0001):
