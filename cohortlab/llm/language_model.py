@@ -26,7 +26,7 @@ from cohortlab.session import reliable_checkpoint
 
 END = b""  # no word is empty, so it stands for the end of a text, and for what precedes the first word
 BITS = 15
-MOST_PAIRS = 4_000_000
+MOST_PAIRS = 1_000_000
 
 
 def words(text: str | None) -> list[bytes]:
@@ -111,17 +111,16 @@ def score_texts(docs: DataFrame, learn: str, frequent: int = 200_000, discount:
     new = max(discount * kinds, 1.0)  # the discounts' sum, which is what a new word gets
     scored = vocabulary.select("word", "n", F.log10((F.col("n") + 1) / F.lit(tokens + kinds + 1.0)).alias("base"), F.log10(
         F.when(F.col("n") > 0, F.col("n") - discount).otherwise(new) / F.lit(max(tokens, 1.0))).alias("full"))
-    top = scored.where((F.col("n") >= least_count(scored, frequent)) | (F.col("word") == END)).toPandas()
-    top["word"] = top["word"].map(bytes)
-    top = top.sort_values(["n", "word"], ascending=[False, True])
-    names, values = top["word"].tolist(), top[["n", "base", "full"]].to_numpy(float)
+    top = scored.where((F.col("n") >= least_count(scored, frequent)) | (F.col("word") == END)).toArrow().sort_by(
+        [("n", "descending"), ("word", "ascending")])
+    names, values = top["word"].to_pylist(), np.stack([top[c].to_numpy().astype(float) for c in ("n", "base", "full")], 1)
     end = names.index(END) if END in names else -1
     shared = spark.sparkContext.broadcast((names, values))
     pairs = reliable_checkpoint(count_pairs(rows, shared, end))
-    stored = pairs.where(F.col("n") >= least_count(pairs, MOST_PAIRS)).toPandas()
+    stored = pairs.where(F.col("n") >= least_count(pairs, MOST_PAIRS)).toArrow()
     common = values[:1 << BITS]
     trie = spark.sparkContext.broadcast(fit_pairs(
-        stored["pair"].to_numpy(), stored["n"].to_numpy(), common[:, 0], 10 ** common[:, 2], BITS) if len(stored) else None)
+        stored["pair"].to_numpy(), stored["n"].to_numpy(), common[:, 0], 10 ** common[:, 2], BITS) if stored.num_rows else None)
     schema = pa.schema([("row", pa.int64()), ("id", pa.int64()), ("word", pa.binary()), ("times", pa.int64()),
                         ("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("full", pa.float64())])
 
