@@ -40,8 +40,3 @@ def current_rows(df: DataFrame, keys: Sequence[str], order_col: str = "fetched_a
         F.max_by(packed, quote(order_col)).alias(_PACKED))
     return reduced.select(*[quote(c) if c in keys else F.col(f"{_PACKED}.`{c}`").alias(c)
                             for c in wanted])
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeats once (hash aggregate on every column, combined map-side)."""
-    return df.dropDuplicates()

@@ -104,12 +104,14 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     spark = df.sparkSession
     vec = assemble_features(df.na.drop(subset=list(columns)), columns, "__v", keep=[])
+    ends = df.na.drop(subset=list(columns)).agg(*[
+        (F.min(quote(c)) == F.max(quote(c))).alias(f"c{i}") for i, c in enumerate(columns)]).head()
     matrix = Correlation.corr(vec, "__v", "pearson").head()[0].toArray()
     rows = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
             v = float(matrix[i][j])
-            rows.append((a, b, 1.0 if i == j else (None if v != v else v)))
+            rows.append((a, b, 1.0 if i == j else (None if ends[i] or ends[j] or v != v else v)))
     schema = T.StructType([T.StructField("feature_a", T.StringType()),
                            T.StructField("feature_b", T.StringType()),
                            T.StructField("r", T.DoubleType())])

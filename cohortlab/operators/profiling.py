@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.functions.columns import quote
+from cohortlab.session import reliable_checkpoint
 
 _FLOATS = (T.FloatType, T.DoubleType)
 
@@ -28,14 +29,6 @@ def _stack(wide: DataFrame, label: str, names: Sequence[str], groups: Sequence[S
     return wide.selectExpr(f"stack({len(names)}, {args}) AS ({label}, {', '.join(out)})")
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
-def distinct_count(df: DataFrame, column: str) -> DataFrame:
-    return df.agg(F.count_distinct(quote(column)).alias("distinct_values"))
-
-
 def class_balance(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Rows per (by..., label) and per label overall, in one pass with grouping sets.
 
@@ -141,11 +134,9 @@ def running_total(df: DataFrame, group: str, order: str, weight: str, output: st
     local = ranged.withColumn("__cum", F.sum(weight).over(
         Window.partitionBy("__pid", group).orderBy(order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        # Both uses below must see the same partition ids; Spark normally reuses the one
-        # range exchange for both, and without that reuse the rows are materialised once.
-        from cohortlab.session import reliable_checkpoint
-        local = reliable_checkpoint(local)
+    # Both uses below must see the same partition ids.  A second range exchange would draw its
+    # own boundaries, so the rows are stored once with their partition's number.
+    local = reliable_checkpoint(local)
     totals = local.groupBy("__pid", group).agg(F.max("__cum").alias("__part"))
     offsets = totals.select("__pid", group, F.coalesce(F.sum("__part").over(
         Window.partitionBy(group).orderBy("__pid")

@@ -9,6 +9,8 @@ from __future__ import annotations
 from cohortlab.functions.rules import Rule
 
 SEASON = "season"
+# The published seasons; 2020 is not part of the data.
+SEASONS = [*range(2006, 2020), 2021]
 TEAM = "Tm"          # full team name in team listings
 CODE = "Abb"         # team code; the player listings' Tm, renamed
 LABEL = "Post"

@@ -22,7 +22,7 @@ from cohortlab.plans.feature_build import build_season_feature_table
 from cohortlab.plans.listings import Listings
 from cohortlab.plans.oracle import define, with_ctes
 from cohortlab.plans.profile import SPLIT_SEED, TEST_SHARE
-from cohortlab.sources.tables import overwrite_table
+from cohortlab.sources.tables import overwrite_table, table_name_for
 
 RULE_PREDICTIONS_TABLE = "rule_predictions"
 
@@ -96,7 +96,7 @@ def rule_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stored_rule_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Overwrite the rule-predictions table with the scored rows and read it back."""
-    return overwrite_table(_scored(spark, base_dir), RULE_PREDICTIONS_TABLE)
+    return overwrite_table(_scored(spark, base_dir), table_name_for(RULE_PREDICTIONS_TABLE, base_dir))
 
 
 # ------------------------------------------------------------ oracle SQL

@@ -347,11 +347,16 @@ def publish_feature_table(features: DataFrame, table: str, csv_path: str) -> Dat
     return overwrite_table(fixed, table, partition_by=())
 
 
-def multi_season_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All seasons' feature rows, published to a fresh CSV folder and the feature_table catalog table."""
+def multi_season_dataset(spark: SparkSession, base_dir: str, csv_path: str | None = None) -> DataFrame:
+    """All seasons' feature rows, published to the input's own catalog table and a CSV folder.
+
+    ``csv_path`` is that folder; without it, a new one below the shared checkpoint folder is used.
+    """
     from cohortlab.session import scratch_path
+    from cohortlab.sources.tables import table_name_for
     features = build_season_feature_table(Listings.from_dir(spark, base_dir))
-    return publish_feature_table(features, "feature_table", scratch_path(spark, "feature_table_csv"))
+    return publish_feature_table(features, table_name_for("feature_table", base_dir),
+                                 csv_path or scratch_path(spark, "feature_table_csv"))
 
 
 MULTI_SEASON_DATASET_SQL = SEASON_FEATURE_TABLE_SQL

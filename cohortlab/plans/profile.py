@@ -18,7 +18,7 @@ from cohortlab.plans.feature_build import build_season_feature_table
 from cohortlab.plans.listings import Listings
 from cohortlab.plans.oracle import define, with_ctes
 from cohortlab.session import reliable_checkpoint
-from cohortlab.sources.tables import overwrite_table
+from cohortlab.sources.tables import overwrite_table, table_name_for
 
 PROFILED = B.FEATURES + [B.LABEL]          # histogram and summary columns
 MODELLING_FEATURES = [B.MODELLING_RENAMES.get(c, c) for c in B.FEATURES]
@@ -103,7 +103,8 @@ def modelling_table(spark: SparkSession, base_dir: str) -> DataFrame:
     The rows overwrite the ``modelling_table`` catalog table, which later
     analyses read instead of repeating the feature build.
     """
-    return overwrite_table(build_modelling_table(_features(spark, base_dir, passes=2)), MODELLING_TABLE)
+    return overwrite_table(build_modelling_table(_features(spark, base_dir, passes=2)),
+                           table_name_for(MODELLING_TABLE, base_dir))
 
 
 def modelling_summary(spark: SparkSession, base_dir: str) -> DataFrame:

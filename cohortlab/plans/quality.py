@@ -297,7 +297,7 @@ def build_postseason_history_wide(listings: Listings, seasons: list[int] | None
 
 def postseason_history_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each team code's postseason flag per season, one column per season."""
-    return build_postseason_history_wide(Listings.from_dir(spark, base_dir))
+    return build_postseason_history_wide(Listings.from_dir(spark, base_dir), B.SEASONS)
 
 
 # ------------------------------------------------------------ oracle SQL

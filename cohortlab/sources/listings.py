@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlab.operators.current import current_rows
 
 PLAYER_LISTINGS = ("player_batting", "player_pitching")
 TEAM_LISTINGS = ("team_batting", "team_pitching", "team_fielding", "team_misc", "postseason")
@@ -35,22 +34,18 @@ def listing_path(base_dir: str, name: str) -> str:
 def read_listing(spark: SparkSession, base_dir: str, name: str, infer_schema: bool = False) -> DataFrame:
     """All rows of one listing, repeats and superseded versions included.
 
-    The listing's published layout is passed as the schema, which skips the
-    schema-inference job that a Parquet read otherwise runs per listing;
+    The listing's published layout is passed as the schema.  Files that lack one
+    of its columns are refused, as Spark would read that column as null;
     ``infer_schema=True`` reads whatever layout the files have instead.
     """
-    reader = spark.read if infer_schema else spark.read.schema(LISTING_SCHEMAS[name])
-    return reader.parquet(listing_path(base_dir, name))
-
-
-def read_current(spark: SparkSession, base_dir: str, name: str,
-                 columns: list[str] | None = None) -> DataFrame:
-    """Current rows of one listing, optionally narrowed to ``columns`` (keys always kept)."""
-    raw = read_listing(spark, base_dir, name)
-    key = list(listing_key(name))
-    if columns is not None:
-        columns = key + [c for c in columns if c not in key]
-    return current_rows(raw, key, VERSION_COLUMN, columns)
+    path = listing_path(base_dir, name)
+    if infer_schema:
+        return spark.read.parquet(path)
+    found = {c.lower() for c in spark.read.parquet(path).columns}
+    missing = [c for c, _ in listing_columns(name) if c.lower() not in found]
+    if missing:
+        raise ValueError(f"{path} lacks columns of the {name} listing: {', '.join(missing)}")
+    return spark.read.schema(LISTING_SCHEMAS[name]).parquet(path)
 
 
 # The published layout of each listing: column names and types, in file order.

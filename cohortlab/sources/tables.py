@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlab.operators.current import current_rows
 from cohortlab.session import reliable_checkpoint
@@ -103,17 +104,17 @@ def upsert_current(batch: DataFrame, name: str, keys: Sequence[str],
     location = table_location(spark, name)
     if not table_exists(spark, name):
         merged = current_rows(batch, keys, order_col)
-        merged.write.mode("overwrite").format("parquet").partitionBy(partition_col).save(location)
+        merged.hint("rebalance", partition_col).write.mode("overwrite").format("parquet").partitionBy(partition_col).save(location)
     else:
         stored = read_table(spark, name).select(*columns)
-        touched = batch.select(partition_col).distinct()
-        existing = stored.join(touched, [partition_col], "left_semi")
+        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]  # as few as there are partitions
+        existing = stored.where(F.col(partition_col).isin(touched) | (F.col(partition_col).isNull() if None in touched else F.lit(False)))
         merged = reliable_checkpoint(current_rows(existing.unionByName(batch), keys, order_col))
         conf = "spark.sql.sources.partitionOverwriteMode"
         previous = spark.conf.get(conf, None)
         spark.conf.set(conf, "dynamic")
         try:
-            (merged.write.mode("overwrite").format("parquet").option("partitionOverwriteMode", "dynamic")
+            (merged.hint("rebalance", partition_col).write.mode("overwrite").format("parquet").option("partitionOverwriteMode", "dynamic")
                    .partitionBy(partition_col).save(location))
         finally:
             if previous is None:

@@ -16,6 +16,8 @@ from cohortlab.operators.combine import (join_inner_many, join_many, join_outer_
                                          sort_by_key, union_many)
 from cohortlab.operators.counting import count_members_where, threshold_counts
 from cohortlab.operators.current import current_rows
+from cohortlab.operators.metrics import area_under_roc
+from cohortlab.operators.features import correlation_pairs
 from cohortlab.operators.features import (apply_min_max, assemble_features, fit_min_max, train_test_split,
                                           vector_to_columns)
 
@@ -268,3 +270,18 @@ def test_command_line_runner_writes_each_result(spark, sf0001, tmp_path):
     assert back.columns == ft.columns and back.exceptAll(ft).count() == 0 and ft.exceptAll(back).count() == 0
     with pytest.raises(KeyError):
         cli.run(spark, sf0001, str(tmp_path), ["no_such_job"])
+
+
+def test_correlation_with_a_constant_stays_null_over_many_rows(spark):
+    df = spark.range(200_000).selectExpr("CASE WHEN id % 1000 = 0 THEN id / 7.0 ELSE 0 END AS x", "161.3D AS k")
+    r = {(a, b): v for a, b, v in correlation_pairs(df, ["x", "k"]).collect()}
+    assert r == {("x", "x"): 1.0, ("k", "k"): 1.0, ("x", "k"): None, ("k", "x"): None}
+
+
+def test_roc_auc_of_many_distinct_scores(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    scores = spark.range(300_000).selectExpr("'m' AS model", "rand(3) AS score", "rand(4) AS luck").selectExpr(
+        "model", "score", "CAST(luck < score AS INT) AS label")
+    want = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0).evaluate(scores)
+    got = area_under_roc(scores, "model", "score", "label").head()
+    assert abs(got["auc"] - want) < 1e-9
