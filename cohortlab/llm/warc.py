@@ -147,7 +147,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         texts = parts.join(_pieces(spark, path), ["file", "block", "row"]).groupBy("file", "begin").agg(
             F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("offset", "value"))), lambda p: p["value"]),
                          MAGIC).cast("binary").alias("_all"))
-        joined = found.join(texts, (found["file"] == texts["file"]) & (found["offset"] == texts["begin"]))
+        joined = found.join(texts.withColumnRenamed("begin", "offset"), ["file", "offset"])
         payload = _payload(F.col("_all"), F.col("head"), F.col("length"))
         records = records.union(joined.select("record", "type", "refers", F.octet_length(payload).cast("long"),
                                               F.sha2(payload, 256)))
