@@ -135,12 +135,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     records.  A cut-off last record counts with the bytes that are there.
     """
     found = reliable_checkpoint(candidates(spark, path))
-    true = reachable(found).withColumn("true", F.lit(True))
-    marked = found.join(true, ["file", "offset"], "left")
-    records = marked.where("true AND whole").select(
+    chain = reachable(found).withColumn("reached", F.lit(True))
+    marked = found.join(chain, ["file", "offset"], "left")
+    records = marked.where("reached AND whole").select(
         "record", "type", "refers", (F.col("length") - len(HTTP_HEAD)).alias("payload_bytes"),
         F.col("digest").alias("payload_digest"))
-    owner = F.max(F.when(F.col("true"), F.struct("offset", "whole"))).over(Window.partitionBy("file").orderBy("offset"))
+    owner = F.max(F.when(F.col("reached"), F.struct("offset", "whole"))).over(Window.partitionBy("file").orderBy("offset"))
     parts = reliable_checkpoint(marked.withColumn("owner", owner).where("NOT owner.whole").select(
         "file", "block", "row", "offset", F.col("owner.offset").alias("begin")))
     if parts.head() is not None:  # some payloads hold the record start: join their pieces again
