@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cohortlab.llm.tables import read_table
 from cohortlab.session import reliable_checkpoint
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 #: How byte-level BPE cuts a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACES = re.compile(r" (?:\s|$)")
@@ -154,11 +154,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, seen = encoder(tokenizer_file).encode, TaskContext.get().partitionId(), {}
+        shared, part, seen = encoder(tokenizer_file), TaskContext.get().partitionId(), {}
         for batch in batches:
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data = encode(text.as_py() or "") + end
+                data = shared.encode(text.as_py() or "") + end
                 total = len(data) // 4
                 for start in range(0, total, capacity):
                     piece = data[4 * start:4 * (start + capacity)]
@@ -169,6 +169,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
                     rows.append((*row, memoryview(piece).cast("I").tolist()) if keep_ids else row)
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+        shared.words.clear()  # the process goes on to other work
 
     types = "id long, start long, length long, ids_crc32 long, doc_tokens long, part long, nth long"
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
