@@ -170,7 +170,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = ItemIndex(shared.value)
-            for batch in batches:
+            for batch in (b.slice(i, 2000) for b in batches for i in range(0, b.num_rows, 2000)):
                 ids = batch.column(0).to_pylist()
                 data = [(t.as_py() or "").lower().encode("utf-8", "replace") for t in batch.column(1)]
                 found = [(ids[n], index.items[i][0], start, end, data[n][start:end].decode("utf-8", "replace"),

@@ -150,9 +150,12 @@ def repeated_windows(texts: list[bytes], docs: np.ndarray, starts: np.ndarray, c
     hashes = _window_hashes(text, window)[place]
     order = np.argsort(hashes, kind="stable")
     alone = _groups(hashes[order])
+    del hashes
     shared = np.zeros(len(place), bool)
     shared[order] = ~(alone & np.append(alone[1:], True))
-    doc, start, place = docs[run][shared], (starts[run] + nth)[shared], place[shared]
+    run, nth, place = run[shared], nth[shared], place[shared]
+    doc, start = docs[run], starts[run] + nth
+    del order, alone, shared, run, nth
     if not len(place):
         return np.zeros((0, 2), np.int64)
     # keep only the text that these windows cover
@@ -217,7 +220,7 @@ def find_repeats(docs: DataFrame, window: int = 100, crowd: int = 20_000) -> Dat
     If more than ``crowd`` different runs share one hash, as where very many
     documents continue with one passage, their windows are dealt one by one.
     """
-    parts = 2 * task_count(docs)
+    parts = 5 * task_count(docs)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -245,8 +248,9 @@ def find_repeats(docs: DataFrame, window: int = 100, crowd: int = 20_000) -> Dat
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc, text, runs_ in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                for run in runs_:
+            for doc, text, runs_ in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                text = text.as_py()
+                for run in runs_.as_py():
                     start, count = run["span"] >> 32, run["span"] & 0xFFFFFFFF
                     if run["kind"] == MIXED:
                         out.append((run["key"] % parts, doc, start, text[start:start + count + window - 1]))
