@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlab.plans import evaluation, feature_build, profile, quality, training
+from cohortlab.plans import evaluation, feature_build, profile, quality, seasons, training
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -42,6 +42,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         (training, ["mlp_postseason_classifier", "forest_postseason_classifier", "boosted_postseason_classifier",
                     "cross_validated_grid", "model_comparison", "stored_model_predictions",
                     "train_evaluate_publish"]),
+        (seasons, ["season_feature_drift", "feature_selection", "season_backtest"]),
     ):
         for name in names:
             out[name] = getattr(module, name)

@@ -118,32 +118,34 @@ def transpose(df: DataFrame, label: str, columns: Sequence[str]) -> DataFrame:
     return pivot_concat(long, "__column", label, "__value").withColumnRenamed("__column", label)
 
 
-def running_total(df: DataFrame, group: str, order: str, weight: str, output: str,
+def running_total(df: DataFrame, group: str, order: str, weight: str | Sequence[str], output: str | Sequence[str],
                   partitions: int | None = None) -> DataFrame:
     """Add ``output`` = sum of ``weight`` over rows of the same group with ``order`` <= this row's.
 
-    (group, order) must be unique, e.g. after a groupBy on both.  Distributed
+    Several weights, none of them negative, take one output each.  (group, order) must be unique, e.g. after a groupBy on both.  Distributed
     prefix sum, no group held by one task: rows are range-partitioned on
     (group, order), summed cumulatively inside each range partition, and the
     per-partition totals (a table of at most partitions x groups rows) give
     each partition's offset.
     """
     spark = df.sparkSession
+    weights = [weight] if isinstance(weight, str) else list(weight)
+    outputs = [output] if isinstance(output, str) else list(output)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, group, order).withColumn("__pid", F.spark_partition_id())
-    local = ranged.withColumn("__cum", F.sum(weight).over(
-        Window.partitionBy("__pid", group).orderBy(order)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    so_far = (Window.partitionBy("__pid", group).orderBy(order)
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumns({f"__cum{i}": F.sum(w).over(so_far) for i, w in enumerate(weights)})
     # Both uses below must see the same partition ids.  A second range exchange would draw its
     # own boundaries, so the rows are stored once with their partition's number.
     local = reliable_checkpoint(local)
-    totals = local.groupBy("__pid", group).agg(F.max("__cum").alias("__part"))
-    offsets = totals.select("__pid", group, F.coalesce(F.sum("__part").over(
-        Window.partitionBy(group).orderBy("__pid")
-              .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"))
+    totals = local.groupBy("__pid", group).agg(*[F.max(f"__cum{i}").alias(f"__part{i}") for i in range(len(weights))])
+    before = Window.partitionBy(group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__pid", group, *[F.coalesce(F.sum(f"__part{i}").over(before), F.lit(0)).alias(f"__offset{i}")
+                                              for i in range(len(weights))])
     return (local.join(F.broadcast(offsets), ["__pid", group])
-                 .withColumn(output, F.col("__cum") + F.col("__offset"))
-                 .drop("__pid", "__cum", "__offset"))
+                 .withColumns({o: F.col(f"__cum{i}") + F.col(f"__offset{i}") for i, o in enumerate(outputs)})
+                 .drop("__pid", *[f"__{part}{i}" for part in ("cum", "offset") for i in range(len(weights))]))
 
 
 def exact_quantiles(long: DataFrame, group: str, value: str,

@@ -20,15 +20,11 @@ TOTAL_ROW = "TOT"    # season-total row of a player who played for two teams
 # clash with pitching names and therefore take the prefix "b".
 TEAM_BATTING_KEPT = ["BatAge", "R_per_G", "PA", "R", "H", "HR", "SB", "BB", "SO", "BA",
                      "OBP", "SLG", "GDP", "HBP", "SH", "SF", "IBB", "LOB"]
-TEAM_BATTING_DROPPED = ["Num_Bat", "G", "AB", "RBI", "Doubles", "Triples", "CS", "OPS",
-                        "OPS_plus", "TB"]
 BATTING_PREFIXED = ["BB", "H", "HBP", "HR", "LOB", "R", "SO"]
 
 # Team pitching statistics kept as features, in listing order; clashing ones take "p".
 TEAM_PITCHING_KEPT = ["PAge", "RA_per_G", "ERA", "CG", "tSho", "cSho", "SV", "IP", "H", "R",
                       "HR", "BB", "SO", "HBP", "BK", "WP", "WHIP", "LOB"]
-TEAM_PITCHING_DROPPED = ["Num_P", "W", "L", "W_L_pct", "G", "GS", "GF", "ER", "IBB", "BF",
-                         "ERA_plus", "FIP", "H9", "HR9", "BB9", "SO9", "SO_per_W"]
 PITCHING_PREFIXED = ["BB", "H", "HBP", "HR", "LOB", "R", "SO"]
 
 # Team fielding and miscellaneous columns kept.

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import binary_label, parse_currency, parse_grouped_number
-from cohortlab.functions.rules import keep_rows
+from cohortlab.functions.rules import Rule, keep_rows
 from cohortlab.operators.combine import join_many
 from cohortlab.operators.counting import threshold_counts
 from cohortlab.plans import baseball as B
@@ -36,28 +36,35 @@ KEY_CODE = [B.SEASON, B.CODE]
 
 # ---------------------------------------------------------------- members
 
-def build_eligible_batters(listings: Listings) -> DataFrame:
+def _rule_columns(eligibility: list[Rule], rules: list[Rule]) -> list[str]:
+    """The team key and the columns that the rules read: all that a count needs."""
+    return list(dict.fromkeys([*KEY_TEAM, *[r.column for r in [*eligibility, *rules]]]))
+
+
+def build_eligible_batters(listings: Listings, columns: list[str] = B.PLAYER_BATTING_KEPT) -> DataFrame:
     """Current batting rows with PA >= 100, without season-total rows; Tm renamed Abb."""
-    cur = listings.current("player_batting", B.PLAYER_BATTING_KEPT)
+    cur = listings.current("player_batting", columns)
     return (keep_rows(cur, B.BATTER_ELIGIBILITY)
-            .select(*B.PLAYER_BATTING_KEPT)
+            .select(*columns)
             .withColumnRenamed(B.TEAM, B.CODE))
 
 
-def build_eligible_pitchers(listings: Listings) -> DataFrame:
+def build_eligible_pitchers(listings: Listings, columns: list[str] = B.PLAYER_PITCHING_KEPT) -> DataFrame:
     """Current pitching rows with IP >= 70 (as stored), without season-total rows."""
-    cur = listings.current("player_pitching", B.PLAYER_PITCHING_KEPT)
+    cur = listings.current("player_pitching", columns)
     return (keep_rows(cur, B.PITCHER_ELIGIBILITY)
-            .select(*B.PLAYER_PITCHING_KEPT)
+            .select(*columns)
             .withColumnRenamed(B.TEAM, B.CODE))
 
 
 def build_batting_counts(listings: Listings) -> DataFrame:
-    return threshold_counts(build_eligible_batters(listings), KEY_CODE, B.BATTING_RULES)
+    members = build_eligible_batters(listings, _rule_columns(B.BATTER_ELIGIBILITY, B.BATTING_RULES))
+    return threshold_counts(members, KEY_CODE, B.BATTING_RULES)
 
 
 def build_pitching_counts(listings: Listings) -> DataFrame:
-    return threshold_counts(build_eligible_pitchers(listings), KEY_CODE, B.PITCHING_RULES)
+    members = build_eligible_pitchers(listings, _rule_columns(B.PITCHER_ELIGIBILITY, B.PITCHING_RULES))
+    return threshold_counts(members, KEY_CODE, B.PITCHING_RULES)
 
 
 def build_member_counts(listings: Listings) -> DataFrame:
@@ -71,7 +78,8 @@ def build_member_counts(listings: Listings) -> DataFrame:
 
 
 def build_home_run_hitters(listings: Listings) -> DataFrame:
-    return threshold_counts(build_eligible_batters(listings), KEY_CODE, [B.HOME_RUN_RULE])
+    members = build_eligible_batters(listings, _rule_columns(B.BATTER_ELIGIBILITY, [B.HOME_RUN_RULE]))
+    return threshold_counts(members, KEY_CODE, [B.HOME_RUN_RULE])
 
 
 # ------------------------------------------------------------------ teams

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.operators.current import current_rows
-from cohortlab.sources.listings import LISTINGS, VERSION_COLUMN, listing_key, read_listing
+from cohortlab.sources.listings import LISTINGS, VERSION_COLUMN, listing_key, read_listing, read_site_csv
 
 
 class Listings:
@@ -33,6 +33,16 @@ class Listings:
         first = next(iter(frames.values()))
         return cls(first.sparkSession, frames=frames)
 
+    @classmethod
+    def from_season_csv(cls, spark: SparkSession, folder: str, prefixes: Mapping[str, str] | None = None) -> "Listings":
+        """CSV files ``<folder>/<year>/<prefix>_<year>.csv`` with the site's headers.
+
+        A listing's prefix is its name unless ``prefixes`` gives another.
+        """
+        prefixes = dict(prefixes or {})
+        return cls(spark, frames={n: read_site_csv(spark, f"{folder.rstrip('/')}/*/{prefixes.get(n, n)}_*.csv", n)
+                                  for n in LISTINGS})
+
     def raw(self, name: str) -> DataFrame:
         """All rows of a listing, repeats and superseded versions included."""
         if name not in LISTINGS:

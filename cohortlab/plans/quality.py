@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from cohortlab.functions.columns import parse_currency, quote
 from cohortlab.operators.combine import join_many
+from cohortlab.operators.current import current_rows
 from cohortlab.operators.profiling import pivot_concat
 from cohortlab.plans import baseball as B
 from cohortlab.plans.listings import Listings
@@ -58,14 +59,23 @@ def current_team_misc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ row counts
 
+def _bits(conditions: list[Column]) -> Column:
+    """Up to 63 conditions as one number; bit i is set where condition i holds."""
+    return reduce(Column.bitwiseOR, [F.when(c, F.lit(1 << i).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+                                     for i, c in enumerate(conditions)])
+
+
 def _version_counts(raw: DataFrame, name: str) -> DataFrame:
     """Per season: rows, distinct rows and current rows (= distinct keys) of one listing.
 
-    Two aggregates: exact repeats are collapsed map-side on every column, then
-    distinct rows are counted per listing key; the per-season totals follow.
+    Exact repeats are collapsed map-side, told by their key, version and a hash
+    of all values, so no whole row is shuffled; distinct rows are then counted
+    per listing key.  The hash skips nulls, so their places are compared too.
     """
     key = list(listing_key(name))
-    per_row = raw.groupBy(*[quote(c) for c in raw.columns]).agg(F.count(F.lit(1)).alias("copies"))
+    values = [quote(c) for c in raw.columns]
+    per_row = raw.groupBy(*key, VERSION_COLUMN, F.xxhash64(*values).alias("content"),
+                          _bits([c.isNull() for c in values]).alias("gaps")).agg(F.count(F.lit(1)).alias("copies"))
     per_key = per_row.groupBy(*key).agg(F.sum("copies").alias("rows"),
                                         F.count(F.lit(1)).alias("versions"))
     return per_key.groupBy(B.SEASON).agg(F.sum("rows").alias("rows"),
@@ -118,8 +128,10 @@ def build_raw_input_validation(listings: Listings) -> DataFrame:
         if reason is None:
             checked = counts.withColumn("bad_rows", F.lit(0).cast("bigint"))
         else:
-            bad = (listings.current(name).groupBy(B.SEASON)
-                   .agg(F.count_if(reason.isNotNull()).alias("bad_rows")))
+            key = list(listing_key(name))
+            judged = listings.raw(name).select(*key, VERSION_COLUMN, reason.isNotNull().alias("bad"))
+            bad = (current_rows(judged, key, VERSION_COLUMN, [B.SEASON, "bad"]).groupBy(B.SEASON)
+                   .agg(F.count_if("bad").alias("bad_rows")))
             checked = counts.join(bad, [B.SEASON], "left")
         parts.append(checked.select(
             F.lit(name).alias("table_name"), B.SEASON, "rows",
@@ -172,15 +184,18 @@ def _missing(field: T.StructField) -> Column:
 def build_raw_missing_values(listings: Listings) -> DataFrame:
     """Per listing and column: current rows, and rows whose value is missing.
 
-    One aggregate per listing computes every column's count in the same pass;
-    ``stack`` then turns the single wide row into one row per column.
+    A row's missing values become the bits of one number before the shuffle to
+    current rows.  One aggregate then counts every column's bit, and ``stack``
+    turns the single wide row into one row per column.
     """
     parts = []
     for name in LISTINGS:
-        cur = listings.current(name)
-        fields = cur.schema.fields
+        raw, key = listings.raw(name), list(listing_key(name))
+        fields = raw.schema.fields
+        flagged = raw.select(*key, VERSION_COLUMN, _bits([_missing(f) for f in fields]).alias("__missing"))
+        cur = current_rows(flagged, key, VERSION_COLUMN, ["__missing"])
         wide = cur.agg(F.count(F.lit(1)).alias("__rows"),
-                       *[F.count_if(_missing(f)).alias(f"m{i}") for i, f in enumerate(fields)])
+                       *[F.count_if(F.getbit("__missing", F.lit(i)) == 1).alias(f"m{i}") for i in range(len(fields))])
         pairs = ", ".join(f"'{f.name}', m{i}" for i, f in enumerate(fields))
         parts.append(wide.selectExpr(f"'{name}' AS table_name", "__rows AS rows",
                                      f"stack({len(fields)}, {pairs}) AS (column_name, missing)")

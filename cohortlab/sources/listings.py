@@ -8,8 +8,15 @@ listing name to ``<base>/<name>.parquet``; any DataFrame with the same columns
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cohortlab.functions.columns import quote
+from cohortlab.sources.files import TIMESTAMP_FORMAT, read_season_csv
 
 PLAYER_LISTINGS = ("player_batting", "player_pitching")
 TEAM_LISTINGS = ("team_batting", "team_pitching", "team_fielding", "team_misc", "postseason")
@@ -48,6 +55,40 @@ def read_listing(spark: SparkSession, base_dir: str, name: str, infer_schema: bo
     return spark.read.schema(LISTING_SCHEMAS[name]).parquet(path)
 
 
+# Site headers whose column is not the header with its symbols spelled out.
+SITE_HEADERS = {"2B": "Doubles", "3B": "Triples", "#A-S": "Num_AS", "#a-tA-S": "Num_all_time_AS"}
+SYMBOLS = {"/": "_per_", "#": "Num_", "%": "_pct", "+": "_plus"}
+
+
+def column_for(header: str) -> str:
+    """The listing column for a header as the site writes it: ``R/G`` is ``R_per_G``."""
+    if header in SITE_HEADERS:
+        return SITE_HEADERS[header]
+    for symbol, words in SYMBOLS.items():
+        header = header.replace(symbol, words)
+    return re.sub(r"[^0-9A-Za-z_]+", "_", header)
+
+
+def read_site_csv(spark: SparkSession, paths: str | Sequence[str], name: str) -> DataFrame:
+    """One listing from CSV files with the site's own headers, one file per season, the year in its name.
+
+    All files need the same header.  Without a ``fetched_at`` column a row counts
+    as fetched when its file was last written, so a newer file of a season
+    replaces an older one.  A number that can't be read is null.
+    """
+    headers = spark.read.option("header", True).csv(paths if isinstance(paths, str) else list(paths)).columns
+    text = read_season_csv(spark, paths, T.StructType([T.StructField(h, T.StringType()) for h in headers]))
+    found = {column_for(h): quote(h) for h in headers} | {"season": F.col("season")}
+    if VERSION_COLUMN in found:
+        found[VERSION_COLUMN] = F.try_to_timestamp(found[VERSION_COLUMN], F.lit(TIMESTAMP_FORMAT))
+    else:
+        found[VERSION_COLUMN] = F.col("_metadata.file_modification_time")
+    missing = [c for c, _ in listing_columns(name) if c not in found]
+    if missing:
+        raise ValueError(f"{paths} lacks columns of the {name} listing: {', '.join(missing)}")
+    return text.select(*[found[c].try_cast(t).alias(c) for c, t in listing_columns(name)])
+
+
 # The published layout of each listing: column names and types, in file order.
 # Used as the explicit schema when listings arrive as CSV and to state checks
 # over every column.

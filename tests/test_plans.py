@@ -31,7 +31,15 @@ def test_feature_build_runs_without_python(spark, sf001):
 def test_threshold_counts_are_one_aggregate_without_joins(spark, sf001):
     plan = plan_of(fb.batting_threshold_counts(spark, sf001))
     assert joins(plan) == 0
-    assert plan.count("HashAggregate") == 2           # partial and final of the one count aggregate
+    # partial and final, of the current rows and of the one count aggregate
+    assert plan.count("HashAggregate") == 4 and "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+
+
+def test_home_run_count_reads_only_its_columns(spark, sf001):
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", fb.home_run_hitters_per_team(spark, sf001)._jdf.queryExecution()
+                         .explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
+    assert [{c.split(":")[0] for c in s.split(",")} for s in schemas] == [
+        {"season", "Tm", "Name_additional", "PA", "HR", "fetched_at"}]
 
 
 def test_join_count_does_not_grow_with_seasons(spark, sf001):
