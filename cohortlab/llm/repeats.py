@@ -63,14 +63,14 @@ def runs(docs: list[tuple[int, bytes]], window: int) -> np.ndarray:
         step = min(wide, width - wide)
         least = np.minimum(least[:-step], least[step:])
         wide += step
-    # pieces that are the least of some window, where the next such piece is equal and close
+    # pieces that are the least of some window, where the next such piece is equal and no window lies between them
     most, wide = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)]), 1
     while wide < width:
         step = min(wide, width - wide)
         most = np.maximum(most[:-step], most[step:])
         wide += step
     chosen = np.flatnonzero(pieces == most)
-    equal = np.flatnonzero((pieces[chosen[1:]] == pieces[chosen[:-1]]) & (np.diff(chosen) < width))
+    equal = np.flatnonzero((pieces[chosen[1:]] == pieces[chosen[:-1]]) & (np.diff(chosen) <= width))
     sizes = np.array([len(d) for _, d in docs])
     ends = np.cumsum(sizes)
     number = np.repeat(np.arange(len(docs)), sizes)[:len(least)]

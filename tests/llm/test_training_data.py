@@ -33,6 +33,8 @@ def rows():
     out += [(100 + i, out[3][1], "x", 1) for i in range(25)]
     out += [(200, None, None, None), (201, "", "x", 1), (202, " \n\t", "x", 1), (203, "ab " * 200, "x", 1), (204, "!?", "x", 1),
             (205, prose(99, 9000), "x", 1), (206, out[5][1][40:] + " new end", "x", 1), (207, "é" * 130, "x", 1)]
+    # one line again and again, as long as a window has places for a short piece, a byte less and a byte more
+    out += [(300 + n, (prose(n, 40)[:n - 1] + "\n") * 5, "x", 1) for n in (68, 69, 70)]
     return [*out, out[0]]
 
 
