@@ -2,31 +2,56 @@
 
 A word's own probability is its discounted share of all training words; the
 discounts together are the probability of a new word, which counts as one kind.
-Pairs of frequent words refine it: a compact trie, sent to all tasks, holds
-their smoothed probabilities.
+Word pairs refine it, all of them: neighbouring words are dealt to tasks by the
+first one, and every task builds a compact trie of its pairs' smoothed
+probabilities and looks its share of the texts up there.
 
-Word counts cover the whole vocabulary and stay distributed.  The most frequent
-words' probabilities are sent to all tasks; all others are joined to the documents.
+No task has all words or pairs.  Only the most frequent words' counts are sent to
+all tasks; those of the others are joined to the tasks that meet them.  Pairs whose
+first word alone would fill a task are dealt by both words, and a pair that would
+do so is dealt evenly.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.language import id_remainder
-from cohortlab.llm.tables import read_table
+from cohortlab.llm.tables import read_table, task_count
 from cohortlab.llm.trie import Trie, fit_pairs
 from cohortlab.session import reliable_checkpoint
 
 END = b""  # no word is empty, so it stands for the end of a text, and for what precedes the first word
-BITS = 15
-MOST_PAIRS = 1_000_000
+#: Words without a place among the most frequent ones are numbered from here on, by a hash.
+RARE = 1 << 62
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Two neighbouring words, and twice the text's place in its block, plus one if the text is learned from.
+PAIR = np.dtype([("before", "<i8"), ("word", "<i8"), ("text", "<u4")])
+#: What a task adds to a text: known words, base score and score.
+PART = np.dtype([("text", "<u4"), ("known", "<u4"), ("base", "<f8"), ("full", "<f8")])
+
+
+_BLOCK = pa.schema([("block", pa.int64()), ("size", pa.int64()), ("data", pa.binary()), ("ids", pa.list_(pa.int64())),
+                    ("sizes", pa.list_(pa.int64()))])
+
+
+def _packed(columns: list[np.ndarray], kind: np.dtype) -> bytes:
+    """The columns one after the other, compressed."""
+    return pa.compress(b"".join(c.astype(kind[i]).tobytes() for i, c in enumerate(columns)), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int, kind: np.dtype) -> list[np.ndarray]:
+    data = pa.decompress(data, size * kind.itemsize, "zstd", asbytes=True)
+    return [np.frombuffer(data, kind[i], size, size * sum(kind[k].itemsize for k in range(i))) for i in range(len(kind))]
 
 
 def words(text: str | None) -> list[bytes]:
@@ -35,33 +60,32 @@ def words(text: str | None) -> list[bytes]:
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """(word, n) for every word of docs (id, text, learn): n counts it in the texts to learn from."""
-    schema = pa.schema([("word", pa.binary()), ("n", pa.int64())])
+    """(word, n, uses) for every word of docs (text, learn): n counts it in the texts to learn from, uses in all."""
+    schema = pa.schema([("word", pa.binary()), ("n", pa.int64()), ("uses", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
+        found: tuple[Counter[bytes], Counter[bytes]] = Counter(), Counter()
 
-        def flush() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], schema=schema)
-            found.clear()
-            return out
+        def flush() -> Iterator[pa.RecordBatch]:
+            for learn, counts in enumerate(found):
+                uses = pa.array(counts.values(), pa.int64())
+                n = uses if learn else pa.array(np.zeros(len(uses), np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), n, uses], schema=schema)
+                counts.clear()
         for batch in batches:
-            for text, learn in zip(batch.column(1), batch.column(2).to_pylist()):
-                if learn:
-                    found.update(words(text.as_py()))
-                else:
-                    for word in words(text.as_py()):
-                        found.setdefault(word, 0)
-            if len(found) > 500_000:
-                yield flush()
-        yield flush()
-    return docs.select("id", "text", "learn").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+            for text, learn in zip(batch.column(0), batch.column(1).to_pylist()):
+                found[learn].update(words(text.as_py()))
+            if sum(map(len, found)) > 500_000:
+                yield from flush()
+        yield from flush()
+    return docs.select("text", "learn").mapInArrow(count, "word binary, n long, uses long").groupBy("word").agg(
+        F.sum("n").alias("n"), F.sum("uses").alias("uses"))
 
 
 def least_count(counted: DataFrame, most: int) -> int:
-    """The least n for which at most ``most`` rows have that n or more."""
+    """The least number of uses for which at most ``most`` rows have that many or more."""
     kept, least = 0, 1 << 62
-    for n, rows in counted.groupBy("n").count().orderBy(F.desc("n")).limit(most + 1).collect():
+    for n, rows in counted.groupBy("uses").count().orderBy(F.desc("uses")).limit(most + 1).collect():
         kept += rows
         if kept > most:
             break
@@ -69,28 +93,69 @@ def least_count(counted: DataFrame, most: int) -> int:
     return least
 
 
-def word_numbers(places: dict[bytes, int], text: str | None) -> tuple[list[bytes], np.ndarray]:
-    """A text's words and each one's number, -1 if it has none."""
-    found = words(text)
-    return found, np.fromiter((places.get(w, -1) for w in found), np.int64, len(found))
+def word_numbers(places: dict[bytes, int], texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, dict[bytes, int]]:
+    """The numbers of all words of the texts, the number of words of each, and the rare words' numbers."""
+    split = [words(t) for t in texts]
+    found = list(chain.from_iterable(split))
+    numbers = np.fromiter(map(places.get, found, repeat(-1)), np.int64, len(found))
+    at = np.flatnonzero(numbers < 0)
+    odd = [found[i] for i in at.tolist()]
+    rare = {w: RARE | int.from_bytes(hashlib.blake2b(w, digest_size=8).digest()) >> 2 for w in set(odd)}
+    numbers[at] = np.fromiter(map(rare.get, odd), np.int64, len(odd))
+    return numbers, np.array([len(s) for s in split]), rare
 
 
-def pair_codes(numbers: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where a word and the one before it both have small numbers, and the pairs' codes there."""
-    before = np.append(end, numbers[:-1])
-    at = np.flatnonzero((numbers >= 0) & (numbers < 1 << BITS) & (before >= 0) & (before < 1 << BITS))
-    return at, before[at] << BITS | numbers[at]
+def blocks(batches: Iterator[pa.RecordBatch], most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The batches, cut where the texts (first column) reach about ``most`` bytes."""
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // most
+        edges = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if a < b)
 
 
-def count_pairs(docs: DataFrame, shared: object, end: int) -> DataFrame:
-    """(pair, n) for neighbouring frequent words in the texts to learn from."""
+def preceding(numbers: np.ndarray, end: int) -> np.ndarray:
+    """The number of the word before each; every text ends with END, so it also precedes the next one's first word."""
+    return np.append(end, numbers[:-1])
+
+
+def context_counts(docs: DataFrame, names: object, end: int, heavy: int, crowd: float) -> list[tuple[int, int, int, list[tuple[int, int]]]]:
+    """For the first ``heavy`` words: number, how often one follows it, how many kinds do, and (word, n) of those used over ``crowd`` times."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = {w: i for i, w in enumerate(shared.value[0])}
-        for batch in batches:
-            found = [pair_codes(word_numbers(places, t.as_py())[1], end)[1] for t in batch.column(0)]
-            codes, n = np.unique(np.concatenate(found or [np.zeros(0, np.int64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], names=["pair", "n"])
-    return docs.where("learn").select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+        places = {w: i for i, w in enumerate(names.value)}
+        for batch in blocks(batches):
+            numbers, sizes, _ = word_numbers(places, batch.column(0).to_pylist())
+            before, learn = preceding(numbers, end), np.repeat(batch.column(1).to_numpy(zero_copy_only=False), sizes)
+            at = np.flatnonzero(before < heavy)
+            order = at[np.lexsort((numbers[at], before[at]))]
+            if len(order):
+                b, w = before[order], numbers[order]
+                first = np.flatnonzero(np.append(True, (b[1:] != b[:-1]) | (w[1:] != w[:-1])))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (b[first], w[first], np.add.reduceat(
+                    learn[order].astype(np.int64), first), np.diff(np.append(first, len(order))))], names=["before", "word", "n", "uses"])
+    pairs = docs.select("text", "learn").mapInArrow(count, "before long, word long, n long, uses long").groupBy("before", "word").agg(
+        F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+    return pairs.groupBy("before").agg(F.sum("n"), F.count_if(F.col("n") > 0), F.collect_list(
+        F.when(F.col("uses") > crowd, F.struct("word", "n")))).collect() if heavy else []
+
+
+def pair_logs(before: np.ndarray, word: np.ndarray, n: np.ndarray, seen: np.ndarray, kinds: np.ndarray, single: np.ndarray,
+              discount: float = 0.75) -> np.ndarray:
+    """Log10 probabilities of different pairs, from a trie of those with n > 0.
+
+    ``seen`` and ``kinds`` say how often a word follows the pair's first one and how many
+    different ones do; ``single`` is the second word's own probability.
+    """
+    numbers, local = np.unique(np.concatenate([before, word]), return_inverse=True)
+    context, follows = local[:len(before)], local[len(before):]
+    total, spare, alone = np.ones(len(numbers)), np.ones(len(numbers)), np.ones(len(numbers))
+    total[context], alone[follows] = np.maximum(seen, 1), single
+    spare[context] = np.where(seen > 0, discount * kinds / np.maximum(seen, 1), 1)
+    stored, bits = n > 0, max(1, len(numbers).bit_length())
+    if not stored.any():
+        return np.log10(spare[context] * single)
+    trie = Trie(fit_pairs((context << bits | follows)[stored], n[stored], total, alone, bits, discount, spare))
+    known, logs = trie.pair_logs(context, follows)
+    return logs / np.log(10) + np.where(known, 0, np.log10(single))
 
 
 def score_texts(docs: DataFrame, learn: str, frequent: int = 200_000, discount: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -99,67 +164,125 @@ def score_texts(docs: DataFrame, learn: str, frequent: int = 200_000, discount:
     ``learn`` is SQL over the input's columns that picks the texts to learn
     from.  A text's tokens are its words and one end; null and empty texts have
     the end alone.  base_score adds one to every count and to the number of
-    kinds; score is the model's.  Probabilities of the ``frequent`` most frequent
-    words are sent to all tasks, and so are those of at most MOST_PAIRS pairs.  Repeated rows count and are returned as often
+    kinds; score is the model's, from all words and all pairs.  Counts of the
+    ``frequent`` most frequent words are sent to all tasks, which changes the
+    work but not the result.  Repeated rows count and are returned as often
     as they occur.  Without texts to learn from, all words are equally new.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
-                       F.coalesce(F.expr(learn), F.lit(False)).alias("learn"))
+    spark, parts = docs.sparkSession, task_count(docs)
+    rows = docs.select(F.col(text_col).cast("string").alias("text"), F.coalesce(F.expr(learn), F.lit(False)).alias("learn"),
+                       F.col(id_col).cast("long").alias("id"), F.monotonically_increasing_id().alias("row"))
     vocabulary = reliable_checkpoint(count_words(rows))
-    tokens, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).head()
-    new = max(discount * kinds, 1.0)  # the discounts' sum, which is what a new word gets
-    scored = vocabulary.select("word", "n", F.log10((F.col("n") + 1) / F.lit(tokens + kinds + 1.0)).alias("base"), F.log10(
-        F.when(F.col("n") > 0, F.col("n") - discount).otherwise(new) / F.lit(max(tokens, 1.0))).alias("full"))
-    top = scored.where((F.col("n") >= least_count(scored, frequent)) | (F.col("word") == END)).toArrow().sort_by(
-        [("n", "descending"), ("word", "ascending")])
-    names, values = top["word"].to_pylist(), np.stack([top[c].to_numpy().astype(float) for c in ("n", "base", "full")], 1)
-    end = names.index(END) if END in names else -1
-    shared = spark.sparkContext.broadcast((names, values))
-    pairs = reliable_checkpoint(count_pairs(rows, shared, end))
-    stored = pairs.where(F.col("n") >= least_count(pairs, MOST_PAIRS)).toArrow()
-    common = values[:1 << BITS]
-    trie = spark.sparkContext.broadcast(fit_pairs(
-        stored["pair"].to_numpy(), stored["n"].to_numpy(), common[:, 0], 10 ** common[:, 2], BITS) if stored.num_rows else None)
-    schema = pa.schema([("row", pa.int64()), ("id", pa.int64()), ("word", pa.binary()), ("times", pa.int64()),
-                        ("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("full", pa.float64())])
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, values = shared.value
-        places = {w: i for i, w in enumerate(names)}
-        weights = Trie(trie.value) if trie.value else None
-        for batch in batches:
-            out, codes, singles = [], [], []
-            for row, key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                found, numbers = word_numbers(places, text.as_py())
-                mine = values[numbers[numbers >= 0]]
-                at, pair = pair_codes(numbers, end)
-                codes.append(pair)
-                singles.append(values[numbers[at], 2])
-                # one row with what is known here; no word holds a space, so it joins nothing
-                out.append([row, key, b" %d" % row, 0, len(found), int((mine[:, 0] > 0).sum()), mine[:, 1].sum(), mine[:, 2].sum()])
-            if weights:
-                different, where = np.unique(np.concatenate(codes), return_inverse=True)
-                known, logs = weights.pair_logs(different >> BITS, different & ((1 << BITS) - 1))
-                # a stored pair replaces the word's own probability, the context's weight comes on top of it
-                change = logs[where] / np.log(10) - np.where(known[where], np.concatenate(singles), 0)
-                text_number = np.repeat(np.arange(len(out)), [len(c) for c in codes])
-                for i, x in enumerate(np.bincount(text_number, change, len(out)).tolist()):
-                    out[i][7] += x
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), schema.types)], schema=schema)
-            rare = [(row, key, w, n, 0, 0, 0.0, 0.0) for row, key, text in zip(
-                batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2))
-                for w, n in Counter(w for w in words(text.as_py()) if w not in places).items()]
-            if rare:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rare), schema.types)], schema=schema)
-    looked = rows.select("row", F.col("id").cast("long"), "text").mapInArrow(
-        look_up, "row long, id long, word binary, times long, tokens long, known long, base double, full double")
-    rest = scored.select("word", F.col("n").alias("_n"), F.col("base").alias("_base"), F.col("full").alias("_full"))
-    total = lambda own, joined: F.sum(F.col(own) + F.col("times") * F.coalesce(joined, F.lit(0)))
-    return (looked.join(rest, "word", "left").groupBy("row", "id").agg(
-        F.sum("tokens").alias("n_tokens"), total("known", (F.col("_n") > 0).cast("long")).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), total("base", F.col("_base")).alias("base_score"),
-        total("full", F.col("_full")).alias("score")).drop("row").withColumnRenamed("id", id_col))
+    tokens, all_kinds, uses = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.coalesce(F.sum("uses"), F.lit(0))).head()
+    new = max(discount * all_kinds, 1.0)  # the discounts' sum, which is what a new word gets
+    top = vocabulary.where((F.col("uses") >= least_count(vocabulary, frequent)) | (F.col("word") == END)).toArrow().sort_by(
+        [("uses", "descending"), ("word", "ascending")])
+    names, crowd = top["word"].to_pylist(), uses / parts
+    end, heavy = names.index(END) if END in names else -1, int((top["uses"].to_numpy() > crowd).sum())
+    shared = spark.sparkContext.broadcast(names)
+    contexts = np.zeros((2, heavy), np.int64)
+    crowded = {}
+    for before, n, different, pairs in context_counts(rows, shared, end, heavy, crowd):
+        contexts[:, before] = n, different
+        crowded |= {before << 32 | word: n for word, n in pairs}
+    codes = np.array(sorted(crowded), np.int64)
+    counts = spark.sparkContext.broadcast((top["n"].to_numpy(), contexts, codes, np.array([crowded[c] for c in codes.tolist()], np.int64)))
+
+    def is_crowded(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return (before < heavy) & (word < RARE) & np.isin(before << 32 | word & 0xFFFFFFFF, codes)
+
+    def deal(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """A hash for each pair; its high bits choose the task."""
+        mixed = before.astype(np.uint64) * _MIX
+        mixed ^= np.where(before < heavy, word, 0).astype(np.uint64) * _MIX >> np.uint64(7)
+        mixed = (mixed ^ mixed >> np.uint64(31)) * _MIX
+        even = np.flatnonzero(is_crowded(before, word))
+        mixed[even] = even.astype(np.uint64) * _MIX
+        return mixed
+
+    task = lambda mixed: ((mixed >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+
+    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = {w: i for i, w in enumerate(shared.value)}
+        for batch in blocks(batches):
+            numbers, _, rare = word_numbers(places, batch.column(0).to_pylist())
+            at = np.flatnonzero(numbers >= RARE)
+            met = np.unique(np.stack([numbers[at], task(deal(preceding(numbers, end)[at], numbers[at]))], 1), axis=0)
+            spelled = {number: w for w, number in rare.items()}
+            yield pa.RecordBatch.from_arrays([pa.array([spelled[x] for x in met[:, 0].tolist()], pa.binary()), pa.array(met[:, 0]), pa.array(
+                met[:, 1].astype(np.int32))], names=["word", "number", "task"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = {w: i for i, w in enumerate(shared.value)}
+        for batch in blocks(batches):
+            numbers, sizes, _ = word_numbers(places, batch.column(0).to_pylist())
+            before, block = preceding(numbers, end), batch.column(3)[0].as_py()
+            mixed = deal(before, numbers)
+            order = np.argsort(mixed)
+            text = np.repeat(np.arange(len(sizes)) * 2 + batch.column(1).to_numpy(zero_copy_only=False), sizes)
+            edges = np.searchsorted(task(mixed[order]), np.arange(parts + 1))
+            used = np.flatnonzero(np.diff(edges))
+            data = [_packed([x[order[edges[k]:edges[k + 1]]] for x in (before, numbers, text)], PAIR) for k in used]
+            # the texts' ids and sizes travel along, so that they are read together with the words
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.append(used, block % parts).astype(np.int32)), pa.array([block] * (len(used) + 1)),
+                pa.array(np.append(np.diff(edges)[used], 0)), pa.array([*data, b""], pa.binary()),
+                pa.array([None] * len(used) + [batch.column(2).to_pylist()], pa.list_(pa.int64())),
+                pa.array([None] * len(used) + [sizes.tolist()], pa.list_(pa.int64()))], names=["task", *_BLOCK.names])
+
+    def score(pairs: pa.Table, rare: pa.Table) -> pa.Table:
+        heads = pairs.filter(pc.equal(pairs["size"], 0)).select(_BLOCK.names)
+        pairs = pairs.filter(pc.greater(pairs["size"], 0))
+        if not pairs.num_rows:
+            return heads.cast(_BLOCK)
+        seen_top, contexts, codes, crowded = counts.value
+        sizes = pairs["size"].to_numpy()
+        before, word, text = (np.concatenate(x) for x in zip(*(_unpacked(d.as_py(), n, PAIR) for d, n in zip(pairs["data"], sizes.tolist()))))
+        key = before.astype(np.uint64) * _MIX
+        key = (key ^ key >> np.uint64(31)) * _MIX + word.astype(np.uint64)
+        order = np.argsort(key)
+        begins, pair = np.append(True, np.diff(key[order]) != 0), np.empty(len(key), np.int64)
+        first, pair[order] = order[begins], np.cumsum(begins) - 1
+        del key, order, begins
+        n, b, w = np.bincount(pair, text & 1).astype(np.int64), before[first], word[first]
+        even = np.flatnonzero(is_crowded(b, w))
+        n[even] = crowded[np.searchsorted(codes, b[even] << 32 | w[even])]
+        _, context = np.unique(b, return_inverse=True)
+        seen, kinds = np.bincount(context, n)[context], np.bincount(context, n > 0)[context]
+        wide = np.flatnonzero(b < heavy)
+        seen[wide], kinds[wide] = contexts[:, b[wide]]
+        count, is_rare = np.zeros(len(w), np.int64), w >= RARE
+        count[~is_rare] = seen_top[w[~is_rare]]
+        if is_rare.any():
+            numbers = rare["number"].to_numpy()
+            order = np.argsort(numbers)
+            count[is_rare] = rare["n"].to_numpy()[order[np.searchsorted(numbers, w[is_rare], sorter=order)]]
+        full = pair_logs(b, w, n, seen, kinds, np.where(count > 0, count - discount, new) / max(tokens, 1.0))
+        base = np.log10((count + 1) / (tokens + all_kinds + 1.0))
+        place = np.repeat(np.arange(len(sizes)), sizes) << 32 | text >> 1
+        places, at = np.unique(place, return_inverse=True)
+        sums = [places & 0xFFFFFFFF, *(np.bincount(at, x[pair]) for x in (count > 0, base, full))]
+        edges = np.searchsorted(places >> 32, np.arange(len(sizes) + 1))
+        data = [_packed([x[a:z] for x in sums], PART) for a, z in zip(edges, edges[1:])]
+        none = pa.nulls(len(data), pa.list_(pa.int64()))
+        return pa.concat_tables([heads.cast(_BLOCK), pa.table([pairs["block"], pa.array(np.diff(edges)), pa.array(data, pa.binary()), none, none], schema=_BLOCK)])
+
+    def total(table: pa.Table) -> pa.Table:
+        head = table.filter(pc.equal(table["size"], 0))
+        ids, sizes = (head[c].combine_chunks().flatten() for c in ("ids", "sizes"))
+        sums = np.zeros((3, len(ids)))
+        for data, size in zip(table["data"], table["size"].to_pylist()):
+            if size:
+                text, *found = _unpacked(data.as_py(), size, PART)
+                sums[:, text] += found
+        return pa.table({"id": ids, "n_tokens": sizes, "n_known": sums[0].astype(np.int64), "train_tokens": np.full(len(ids), tokens),
+                         "base_score": sums[1], "score": sums[2]})
+    met = (rows.select("text").mapInArrow(rare_words, "word binary, number long, task int").distinct()
+               .join(vocabulary.select("word", "n"), "word").select("task", "number", "n"))
+    kind = "block long, size long, data binary, ids array<long>, sizes array<long>"
+    scored = rows.mapInArrow(pack, f"task int, {kind}").groupBy("task").cogroup(met.groupBy("task")).applyInArrow(score, kind)
+    return scored.groupBy("block").applyInArrow(total, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+                                                ).withColumnRenamed("id", id_col)
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:

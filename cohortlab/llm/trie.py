@@ -4,7 +4,7 @@ Every level lists the n-grams of one length, grouped by their context, the
 n-gram without its last word.  Two monotone sequences are stored as Elias-Fano
 codes: where each context's words begin, and the words' numbers, made monotone
 by adding a constant for each context.  Smoothed probabilities and back-off
-weights take one byte each.  A word is found by successor search among the
+weights take two bytes each.  A word is found by successor search among the
 codes of its context's range.
 """
 
@@ -16,8 +16,8 @@ import tempfile
 
 import numpy as np
 
-#: Stored steps per factor of e; one byte then reaches down to e to the power -17.
-STEPS = 15.0
+#: Stored steps per factor of e; two bytes then reach down to e to the power -32.
+STEPS = 2000.0
 
 
 class EliasFano:
@@ -79,7 +79,7 @@ class Trie:
             symbols = EliasFano.encode((parent << bits) + (codes & ((1 << bits) - 1)))
             for code in (pointers, symbols):
                 parts += [code.low, code.high, code.ones]
-            parts += [np.clip(np.ceil(-x * STEPS), 0, 255).astype(np.uint8) for x in (p, w)]
+            parts += [np.clip(np.ceil(-x * STEPS), 0, 65535).astype(np.uint16) for x in (p, w)]
             parts.append(np.array([pointers.shift, symbols.shift], np.int64))
             before = codes
         blobs = [np.ascontiguousarray(p).tobytes() for p in parts]
@@ -91,13 +91,13 @@ class Trie:
 
     def child(self, level: int, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The n-gram that adds ``word`` to each context of the level above, or -1."""
-        pointers, symbols, chance, _ = self.levels[level]
+        pointers, symbols, *_ = self.levels[level]
         low, end = pointers.get(context), pointers.get(context + 1)
-        high, wanted = end, (context << self.bits) + word
-        while (open_ := low < high).any():
-            middle = (low + high) // 2
-            less = open_ & (symbols.get(np.minimum(middle, len(chance) - 1)) < wanted)
-            low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
+        high, wanted = end.copy(), (context << self.bits) + word
+        while len(open_ := np.flatnonzero(low < high)):
+            middle = (low[open_] + high[open_]) // 2
+            less = symbols.get(middle) < wanted[open_]
+            low[open_[less]], high[open_[~less]] = middle[less] + 1, middle[~less]
         found = low < end
         found[found] = symbols.get(low[found]) == wanted[found]
         return np.where(found, low, -1)
@@ -108,18 +108,21 @@ class Trie:
         return at >= 0, np.where(at >= 0, self.levels[1][2][at], self.levels[0][3][context]) / -STEPS
 
 
-def fit_pairs(pairs: np.ndarray, counts: np.ndarray, seen: np.ndarray, single: np.ndarray, bits: int, discount: float = 0.75) -> bytes:
+def fit_pairs(pairs: np.ndarray, counts: np.ndarray, seen: np.ndarray, single: np.ndarray, bits: int, discount: float = 0.75,
+              spare: np.ndarray | None = None) -> bytes:
     """Build the trie of single words and pairs.
 
     ``pairs`` holds context << bits | word and ``counts`` how often each occurs;
     ``seen`` and ``single`` are each word's count and probability by itself.  A
     fixed discount is taken from every pair.  It goes, with the pairs that are
-    not stored, to the context's words by their own probability.
+    not stored, to the context's words by their own probability.  ``spare`` is
+    that share of each context, if not all of its pairs are here.
     """
     order = np.argsort(pairs)
     pairs, counts = pairs[order], counts[order]
     context, word = pairs >> bits, pairs & ((1 << bits) - 1)
     share = (counts - discount) / seen[context]
-    spare = np.maximum(1 - np.bincount(context, share, len(seen)), 1e-7)
+    if spare is None:
+        spare = np.maximum(1 - np.bincount(context, share, len(seen)), 1e-7)
     return Trie.build([np.arange(len(seen)), pairs], [np.log(single), np.log(share + spare[context] * single[word])],
                       [np.log(spare), np.zeros(len(pairs))], bits)

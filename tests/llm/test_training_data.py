@@ -238,6 +238,24 @@ def test_language_model_counts(docs, rows, empty):
     assert language_model.score_texts(empty, "true").count() == 0
 
 
+@pytest.mark.parametrize("frequent", [3, 200_000])
+def test_language_model_uses_every_pair(spark, frequent):
+    """More words than fit 15 bits, each followed by one other; a few words and one pair are very common."""
+    texts = [" ".join(f"w{i} v{i} the {WORDS[i % 16]} of the" for i in range(k, k + 500)) for k in range(0, 20_000, 500)] * 2
+    data = [(i, t) for i, t in enumerate([*texts, "w7 v7 v8 unseen the of", ""])]
+    got = language_model.score_texts(spark.createDataFrame(data, "doc_id long, text string").repartition(3), "doc_id < 80", frequent)
+    split = [language_model.words(t) for _, t in data]
+    single = Counter(w for s in split[:80] for w in s)
+    pairs = Counter(p for s in split[:80] for p in zip([b"", *s], s))
+    seen, kinds, total = Counter(), Counter(b for b, _ in pairs), sum(single.values())
+    for (b, _), n in pairs.items():
+        seen[b] += n
+    own = lambda w: (single[w] - 0.5 if w in single else 0.5 * len(single)) / total
+    chance = lambda b, w: (max(pairs[b, w] - 0.75, 0) + 0.75 * kinds[b] * own(w)) / seen[b] if b in seen else own(w)
+    want = {i: sum(log10(chance(b, w)) for b, w in zip([b"", *s], s)) for i, s in enumerate(split)}
+    assert {r.doc_id: r.score for r in got.collect()} == pytest.approx(want, rel=1e-3)
+
+
 def test_elias_fano_keeps_values_and_pairs_sum_to_one():
     rng = np.random.default_rng(1)
     for n, most in ((1, 0), (5, 3), (1000, 10**6), (3000, 50)):
