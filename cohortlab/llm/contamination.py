@@ -5,8 +5,9 @@ embedding) turns a string into a longer one, repeating characters at random;
 two strings a few edits apart fall back into step and agree in most places.
 Samples of those places are hash keys: windows of a document as long as an item
 that share a key with the item are candidates, and their edit distance decides.
-Windows are taken where the document has a short piece in common with an item,
-lined up with it.
+Windows are taken where the document has short pieces in common with an item,
+lined up with it.  Edits before the first or after the last piece shift a
+window's ends, so the ends of a window just over the limit are sought again.
 """
 
 from __future__ import annotations
@@ -15,41 +16,59 @@ from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.tables import read_table
 
-GRAM = 12
+GRAM = 8
 #: Common pieces line up if their window starts are about this many bytes apart.
 BAND = 32
-#: A window needs one common piece for so many bytes of the item; a tenth of all bytes edited leaves one for every four.
+#: A window needs one common piece for so many bytes of the item; a fifth of all bytes edited leaves one for every six.
 PIECE_SHARE = 20
+#: How far a window's ends are sought again, in bytes.
+MARGIN = 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def gram_hashes(data: bytes) -> np.ndarray:
-    """A hash of the 12 bytes at every position."""
+    """A hash of the 8 bytes at every position."""
     n = len(data) - GRAM + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    data += bytes(8)
-    first = np.empty(n + 8, np.uint64)
-    for k in range(8):
-        part = np.frombuffer(data, "<u8", count=(len(data) - k) // 8, offset=k)
-        part = part[:len(first[k::8])]
-        first[k::8][:len(part)] = part
-    out = first[:n] * _MIX
-    out ^= first[4:n + 4]
+    out = np.empty(n, np.uint64)
+    for k in range(min(GRAM, n)):
+        out[k::GRAM] = np.frombuffer(data, "<u8", count=(len(data) - k) // GRAM, offset=k)
+    out *= _MIX
+    out ^= out >> np.uint64(32)
     out *= _MIX
     return out
 
 
+def _last_row(wanted: np.ndarray, text: np.ndarray, anywhere: bool) -> np.ndarray:
+    """The edit distance of ``wanted`` to what ends at each place of ``text`` and begins at its start, or anywhere."""
+    line = np.arange(len(text) + 1)
+    row = np.zeros_like(line) if anywhere else line
+    for i, char in enumerate(wanted, 1):
+        row = np.append(i, np.minimum(row[1:] + 1, row[:-1] + (text != char)))
+        row = np.minimum.accumulate(row - line) + line
+    return row
+
+
+def closest_part(wanted: str, text: str) -> tuple[int, int, int]:
+    """(distance, start, end) of the part of ``text`` with the least edit distance to ``wanted``."""
+    wanted, text = (np.frombuffer(x.encode("utf-32-le", "replace"), "<u4") for x in (wanted, text))
+    ends = _last_row(wanted, text, True)
+    end = int(ends.argmin())
+    return int(ends[end]), end - int(_last_row(wanted[::-1], text[:end][::-1], False).argmin()), end
+
+
 class Embedding:
     """CGK walks over byte strings of up to ``longest`` bytes, seen only at sampled steps."""
 
-    def __init__(self, longest: int, walks: int = 8, keys: int = 8, sample: int = 3, seed: int = 20) -> None:
+    def __init__(self, longest: int, walks: int = 8, keys: int = 24, sample: int = 3, seed: int = 20) -> None:
         rng = np.random.default_rng(seed)
         self.longest = longest
         self.moves = rng.integers(0, 2, (walks, 2 * longest, 256), np.uint8)
@@ -100,17 +119,12 @@ class ItemIndex:
         self.place = np.concatenate([np.arange(len(h)) for h in hashes] or [np.zeros(0, int)])[order]
         self.present = np.zeros(1 << 24, bool)
         self.present[self.hashes >> np.uint64(40)] = True
-        self.keys: dict[int, list[int]] = {}
         if items:
             self.embedding = Embedding(max(len(data) for _, data in items))
-            for shift in (-1, 0, 1):
-                for i, keys in enumerate(self.embedding.hashes([data for _, data in items], shift)):
-                    for key in keys.tolist():
-                        self.keys.setdefault(key, []).append(i)
-        self.known = np.sort(np.fromiter(self.keys, np.uint64, len(self.keys)))
-
-    def windows(self, data: bytes) -> list[tuple[int, int]]:
-        """(start, end) of the windows of ``data`` that line up with an item at several common pieces."""
+            self.keys = [self.embedding.hashes([data for _, data in items], shift) for shift in (-1, 0, 1)]
+
+    def windows(self, data: bytes) -> list[tuple[int, int, int]]:
+        """(start, end, item number) of the windows of ``data`` that line up with an item at several common pieces."""
         hashes = gram_hashes(data)
         at = np.flatnonzero(self.present[hashes >> np.uint64(40)])
         left, right = np.searchsorted(self.hashes, hashes[at]), np.searchsorted(self.hashes, hashes[at], "right")
@@ -129,18 +143,20 @@ class ItemIndex:
         near = sum(padded[np.where(lanes[i] == lanes + d, i, len(lanes))] for i, d in zip(spot, (-1, 0, 1)))
         # the first piece says where the window starts, the last one where it ends
         begin, last = start[order[first]], start[order[first + counts - 1]]
-        lengths = self.lengths[item[order[first]]]
-        found = np.stack([begin.clip(min=0), (last + lengths).clip(max=len(data))], 1)[near * PIECE_SHARE >= lengths]
+        items = item[order[first]]
+        lengths = self.lengths[items]
+        found = np.stack([begin.clip(min=0), (last + lengths).clip(max=len(data)), items], 1)[near * PIECE_SHARE >= lengths]
         return sorted(set(map(tuple, found.tolist())))
 
     def candidates(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int]]:
-        """(text number, start, end, item number) of windows that share a key with an item."""
+        """(text number, start, end, item number) of windows that share a key with the item they line up with."""
         places = [(n, *window) for n, data in enumerate(texts) for window in self.windows(data)]
-        for at in range(0, len(places), 50_000):
-            part = places[at:at + 50_000]
-            keys = self.embedding.hashes([texts[n][start:end][:self.embedding.longest] for n, start, end in part])
-            rows, columns = np.nonzero(np.isin(keys, self.known))
-            yield from sorted({(*part[row], item) for row, column in zip(rows, columns) for item in self.keys[int(keys[row, column])]})
+        for at in range(0, len(places), 10_000):
+            part = places[at:at + 10_000]
+            keys = self.embedding.hashes([texts[n][start:end][:self.embedding.longest] for n, start, end, _ in part])
+            items = [item for *_, item in part]
+            alike = np.logical_or.reduce([(own[items] == keys).any(1) for own in self.keys])
+            yield from (part[i] for i in np.flatnonzero(alike))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, shortest: int = 40, block_bytes: int = 4_000_000,
@@ -162,7 +178,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2
     blocks = max(1, ceil(total / block_bytes))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     arrow = pa.schema([("id", pa.int64()), ("item", pa.int64()), ("start", pa.int64()), ("end", pa.int64()),
-                       ("part", pa.string()), ("wanted", pa.string())])
+                       ("before", pa.string()), ("part", pa.string()), ("after", pa.string()), ("wanted", pa.string())])
 
     def passes(block: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).orderBy("id", "text").collect()
@@ -173,17 +189,32 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2
             for batch in (b.slice(i, 2000) for b in batches for i in range(0, b.num_rows, 2000)):
                 ids = batch.column(0).to_pylist()
                 data = [(t.as_py() or "").lower().encode("utf-8", "replace") for t in batch.column(1)]
-                found = [(ids[n], index.items[i][0], start, end, data[n][start:end].decode("utf-8", "replace"),
-                          index.items[i][1].decode("utf-8", "replace")) for n, start, end, i in index.candidates(data)]
+                found = [(ids[n], index.items[i][0], start, end, data[n][max(0, start - MARGIN):start].decode("utf-8", "ignore"),
+                          data[n][start:end].decode("utf-8", "replace"), data[n][end:end + MARGIN].decode("utf-8", "ignore"), index.items[i][1].decode("utf-8", "replace")) for n, start, end, i in index.candidates(data)]
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), arrow.types)], schema=arrow)
-        return texts.mapInArrow(match, "id long, item long, start long, end long, part string, wanted string")
+        return texts.mapInArrow(match, "id long, item long, start long, end long, before string, part string, after string, wanted string")
     found = passes(0)
     for block in range(1, blocks):
         found = found.union(passes(block))
-    distance = F.expr(f"levenshtein(part, wanted, CAST({edits} * length(wanted) AS INT))")
-    best = (found.withColumn("distance", distance).where("distance >= 0").groupBy("id", "item")
-                 .agg(F.min(F.struct("distance", "start", "end")).alias("best")))
+
+    def settle(distance: pd.Series, start: pd.Series, end: pd.Series, before: pd.Series, part: pd.Series, after: pd.Series,
+               wanted: pd.Series) -> pd.DataFrame:
+        out = []
+        for far, a, z, left, middle, right, item in zip(distance, start, end, before, part, after, wanted):
+            if far > int(edits * len(item)):
+                text = left + middle + right
+                far, first, last = closest_part(item, text)
+                a += len(text[:first].encode()) - len(left.encode())
+                z = a + len(text[first:last].encode())
+            out.append((far if far <= int(edits * len(item)) else -1, a, z))
+        return pd.DataFrame(out, columns=["distance", "start", "end"])
+    settled = F.pandas_udf(settle, "distance int, start long, end long")
+    # shifted ends cost an edit for each byte at most
+    distance = F.expr(f"levenshtein(part, wanted, CAST({edits} * length(wanted) AS INT) + {MARGIN})")
+    best = (found.withColumn("distance", distance).where("distance >= 0")
+                 .select("id", "item", settled("distance", "start", "end", "before", "part", "after", "wanted").alias("match"))
+                 .where("match.distance >= 0").groupBy("id", "item").agg(F.min("match").alias("best")))
     return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.*")
 
 

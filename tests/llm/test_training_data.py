@@ -166,6 +166,27 @@ def test_edited_benchmark_items_are_found(spark, docs, empty):
     assert contamination.find_contamination(empty, benchmark).count() == 0
 
 
+@pytest.mark.parametrize("kinds", ["s", "sid"])
+def test_items_with_a_fifth_edited_are_found(spark, kinds):
+    """Substitutions alone, and with insertions and deletions, at random places."""
+    rng, items = random.Random(5), [(i, prose(700 + i, 14 + i % 40)) for i in range(200)]
+
+    def edited(text):
+        out = list(text)
+        for at in rng.sample(range(len(out)), len(out) // 5):
+            kind = rng.choice(kinds)
+            out[at] = {"s": rng.choice("xyzq"), "i": out[at] + rng.choice("xyzq"), "d": ""}[kind]
+        return "".join(out)
+    leaks = spark.createDataFrame([(i, f"{prose(i, 50)} {edited(t)} {prose(i + 1, 30)}") for i, t in items], "doc_id long, text string")
+    got = contamination.find_contamination(leaks, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sum(r.doc_id == r.item_id for r in got) >= 0.9 * len(items)
+    assert all(r.distance <= 0.2 * len(items[r.item_id][1]) for r in got)
+
+
+def test_closest_part():
+    assert contamination.closest_part("amber cloud", "the ambr cloud is") == (1, 4, 14)
+
+
 def test_shards_are_equal_and_gapless(docs, rows, empty):
     got = sharding.shard_documents(docs, 4).toPandas()
     assert len(got) == len(rows)
