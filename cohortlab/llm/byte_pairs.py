@@ -11,7 +11,8 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -24,6 +25,9 @@ from cohortlab.llm.tables import read_table
 # How the rank files' vocabularies split a text: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+TEXTS_AT_ONCE = 500
+REMEMBERED_WORDS = 250_000  # per task
+
 
 def _hashes(keys: Sequence[str]) -> np.ndarray:
     import xxhash
@@ -76,7 +80,11 @@ class BytePairs:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN) -> None:
         if missing := [b for b in range(256) if bytes([b]) not in ranks]:
             raise ValueError(f"the ranks lack {len(missing)} single bytes, such as {missing[0]}")
-        self.ranks, self.pattern, self.tokens = ranks, pattern, {i: t for t, i in ranks.items()}
+        self.ranks, self.pattern = ranks, pattern
+        self.lengths = np.full(max(ranks.values()) + 1, -1)
+        self.lengths[list(ranks.values())] = list(map(len, ranks))
+        self.starts = np.cumsum(np.maximum(self.lengths, 0)) - self.lengths
+        self.bytes = np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), np.uint8)
         whole = {}
         for token, i in ranks.items():
             try:
@@ -115,32 +123,33 @@ class BytePairs:
                 heapq.heappush(pairs, (r, before[start], end))
         return [self.ranks[data[i:end]] for i, end in enumerate(ends) if end]
 
-    def _lookup(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All words' ids, and where each word's begin and how many it has."""
-        places = self.hash.places(words)
-        found = [[i] if self.words[place] == word else self.merge(word)
-                 for word, place, i in zip(words, places.tolist(), self.word_ids[places].tolist())]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.int32, lengths.sum()), np.cumsum(lengths) - lengths, lengths
-
-    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+    def encode(self, texts: Iterable[str], merge: Callable[[str], list[int]] | None = None) -> list[np.ndarray]:
         """Each text's token ids; no string in a text counts as a special token.
 
         A word that occurs more than once in the texts is looked up once.
+        ``merge`` may stand in for the method, to remember its results.
         """
         import regex
-        split, number = regex.compile(self.pattern).findall, {}
+        merge, split, number = merge or self.merge, regex.compile(self.pattern).findall, {}
         numbered = [np.array([number.setdefault(w, len(number)) for w in split(text)], np.int32) for text in texts]
-        ids, starts, lengths = self._lookup(list(number))
-
-        def joined(words: np.ndarray) -> np.ndarray:
-            n = lengths[words]
-            return ids[np.repeat(starts[words] - np.cumsum(n) + n, n) + np.arange(n.sum())]
-        return list(map(joined, numbered))
+        places = self.hash.places(list(number))
+        found = [(i,) if self.words[place] == word else merge(word)
+                 for word, place, i in zip(number, places.tolist(), self.word_ids[places].tolist())]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.int32, lengths.sum())
+        return [_gather(ids, np.cumsum(lengths) - lengths, lengths, words) for words in numbered]
 
-    def decode(self, ids: Sequence[int]) -> bytes:
+    def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of the tokens; an unknown id is an error."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+        if len(ids) and (ids.min() < 0 or ids.max() >= len(self.lengths) or self.lengths[ids].min() < 0):
+            raise ValueError("no token has one of these ids")
+        return _gather(self.bytes, self.starts, self.lengths, ids).tobytes()
+
+
+def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """The values of all ``pieces`` one after the other, where piece p has ``lengths[p]`` of them from ``starts[p]``."""
+    n = lengths[pieces]
+    return values[np.repeat(starts[pieces] - np.cumsum(n) + n, n) + np.arange(n.sum())]
 
 
 def encode_documents(docs: DataFrame, coder: BytePairs, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -150,11 +159,13 @@ def encode_documents(docs: DataFrame, coder: BytePairs, id_col: str = "doc_id",
     stay; other columns are left out.  An empty table gives an empty result.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merge = lru_cache(REMEMBERED_WORDS)(coder.merge)
         for batch in batches:
-            found = coder.encode((t.as_py() or b"").decode("utf-8", "replace") for t in batch.column(1))
-            starts = np.cumsum([0, *map(len, found)])
-            ids = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["id", "ids"])
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                found = coder.encode(((t.as_py() or b"").decode("utf-8", "replace") for t in part.column(1)), merge)
+                ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate(found)))
+                yield pa.RecordBatch.from_arrays([part.column(0), ids], names=["id", "ids"])
     read = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
     return read.mapInArrow(encode, "id long, ids array<int>").withColumnRenamed("id", id_col)
 
@@ -163,7 +174,7 @@ def decode_documents(encoded: DataFrame, coder: BytePairs, ids_col: str = "ids")
     """Add ``decoded``, the bytes that the ids stand for; null ids give null."""
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:
-        return pa.array([None if i is None else coder.decode(i) for i in ids.to_pylist()], pa.binary())
+        return pa.array([coder.decode(np.asarray(i.values)) if i.is_valid else None for i in ids], pa.binary())
     return encoded.withColumn("decoded", decoded(F.col(ids_col)))
 
 

@@ -5,6 +5,7 @@ import os
 import pickle
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -43,7 +44,9 @@ def test_ids_equal_the_library_and_decode_to_the_text(coder, library):
     copied = pickle.loads(pickle.dumps(coder))
     for text, ids in zip(texts(), copied.encode(texts())):
         assert ids.tolist() == library.encode_ordinary(text)
-        assert coder.decode(ids.tolist()) == text.encode()
+        assert coder.decode(ids) == text.encode()
+    with pytest.raises(ValueError, match="no token"):
+        coder.decode(np.array([1, 60_000]))
 
 
 def test_ranks_need_every_byte():
