@@ -49,20 +49,30 @@ def binary_label(df: DataFrame, source: str, name: str, positive: str = "Y") ->
     return df.withColumn(name, label).drop(source)
 
 
-def parse_grouped_number(c: Column | str) -> Column:
-    """``"1,234,567"`` -> 1234567.0; null, empty or malformed text -> null.
+def is_any_of(column: str, values: Sequence) -> Column:
+    """Whether the column holds one of the values, among which null is a value like any other."""
+    found = F.coalesce(quote(column).isin([v for v in values if v is not None]), F.lit(False))
+    return found | quote(column).isNull() if None in values else found
 
-    ``try_cast`` keeps ANSI mode from failing the job on one bad cell, and the
-    result is a double so that nine-digit values stay exact.
-    """
-    c = quote(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, ",", "").try_cast("double")
+
+def parse_grouped_number(c: Column | str) -> Column:
+    """``"1,234,567"`` -> 1234567.0; null, empty or malformed text -> null."""
+    return parse_number(c, ",")
 
 
 def parse_currency(c: Column | str) -> Column:
     """``"$123,456,789"`` -> 123456789.0; ``""``, ``"n/a"`` or null -> null."""
-    c = quote(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, r"[$,]", "").try_cast("double")
+    return parse_number(c, "$,")
+
+
+def parse_number(c: Column | str, ignored: str) -> Column:
+    """Text as a number once the characters in ``ignored`` are removed; null if it isn't a decimal number then.
+
+    A cast alone would also read ``12d``, ``NaN`` and ``Infinity``.  The result is
+    a double, which holds nine-digit values exactly.
+    """
+    digits = F.translate(quote(c) if isinstance(c, str) else c, ignored, "")
+    return F.when(digits.rlike(r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"), digits.try_cast("double"))
 
 
 def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:

@@ -143,6 +143,7 @@ def build_team_counts_with_label(listings: Listings) -> DataFrame:
 
 def build_season_feature_table(listings: Listings) -> DataFrame:
     """One row per (season, Abb): 60 features, the team name and the 0/1 label."""
+    listings.open_all()
     joined = join_many([build_team_stat_join(listings), build_member_counts(listings)],
                        KEY_CODE, "full", fill_zero=True)
     return joined.select(*B.FEATURE_TABLE_COLUMNS)
@@ -337,34 +338,3 @@ TEAM_COUNTS_WITH_LABEL_SQL = with_ctes(
       "(SELECT season, Abb, Post FROM postseason_labels) l "
       "ON b.season = l.season AND b.Abb = l.Abb")
 SEASON_FEATURE_TABLE_SQL = with_ctes(["feature_table"], "SELECT * FROM feature_table")
-
-
-# ---------------------------------------------------------------- publish
-
-def publish_feature_table(features: DataFrame, table: str, csv_path: str) -> DataFrame:
-    """Write the feature table to a CSV folder and overwrite a catalog table; return the table.
-
-    The feature table is checkpointed first, so the two sinks write the same
-    rows without running the feature build twice.
-    """
-    from cohortlab.session import reliable_checkpoint
-    from cohortlab.sources.files import write_csv
-    from cohortlab.sources.tables import overwrite_table
-    fixed = reliable_checkpoint(features)
-    write_csv(fixed, csv_path)
-    return overwrite_table(fixed, table, partition_by=())
-
-
-def multi_season_dataset(spark: SparkSession, base_dir: str, csv_path: str | None = None) -> DataFrame:
-    """All seasons' feature rows, published to the input's own catalog table and a CSV folder.
-
-    ``csv_path`` is that folder; without it, a new one below the shared checkpoint folder is used.
-    """
-    from cohortlab.session import scratch_path
-    from cohortlab.sources.tables import table_name_for
-    features = build_season_feature_table(Listings.from_dir(spark, base_dir))
-    return publish_feature_table(features, table_name_for("feature_table", base_dir),
-                                 csv_path or scratch_path(spark, "feature_table_csv"))
-
-
-MULTI_SEASON_DATASET_SQL = SEASON_FEATURE_TABLE_SQL

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlab.functions.columns import is_any_of
 from cohortlab.operators.current import current_rows
 from cohortlab.sources.listings import LISTINGS, VERSION_COLUMN, listing_key, read_listing, read_site_csv
 
@@ -53,9 +55,20 @@ class Listings:
             self._frames[name] = read_listing(self.spark, self.base_dir, name)
         return self._frames[name]
 
+    def open_all(self) -> "Listings":
+        """Open all listings of the folder at the same time, as each one's columns are checked by a small job."""
+        if self.base_dir is not None:
+            with ThreadPoolExecutor(len(LISTINGS)) as pool:
+                list(pool.map(self.raw, LISTINGS))
+        return self
+
     def current(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """Current rows of a listing; ``columns`` narrows what is carried (keys always kept)."""
         key = list(listing_key(name))
         if columns is not None:
             columns = key + [c for c in columns if c not in key]
         return current_rows(self.raw(name), key, VERSION_COLUMN, columns)
+
+    def for_seasons(self, seasons: Sequence[int | None]) -> "Listings":
+        """The same listings, read for these seasons only."""
+        return Listings(self.spark, frames={n: self.open_all().raw(n).where(is_any_of("season", seasons)) for n in LISTINGS})

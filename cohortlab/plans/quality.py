@@ -68,14 +68,11 @@ def _bits(conditions: list[Column]) -> Column:
 def _version_counts(raw: DataFrame, name: str) -> DataFrame:
     """Per season: rows, distinct rows and current rows (= distinct keys) of one listing.
 
-    Exact repeats are collapsed map-side, told by their key, version and a hash
-    of all values, so no whole row is shuffled; distinct rows are then counted
-    per listing key.  The hash skips nulls, so their places are compared too.
+    Rows equal in key and fetch time are copies, so only these columns are
+    read.  Copies are collapsed map-side, then counted per listing key.
     """
     key = list(listing_key(name))
-    values = [quote(c) for c in raw.columns]
-    per_row = raw.groupBy(*key, VERSION_COLUMN, F.xxhash64(*values).alias("content"),
-                          _bits([c.isNull() for c in values]).alias("gaps")).agg(F.count(F.lit(1)).alias("copies"))
+    per_row = raw.groupBy(*key, VERSION_COLUMN).agg(F.count(F.lit(1)).alias("copies"))
     per_key = per_row.groupBy(*key).agg(F.sum("copies").alias("rows"),
                                         F.count(F.lit(1)).alias("versions"))
     return per_key.groupBy(B.SEASON).agg(F.sum("rows").alias("rows"),
@@ -84,6 +81,7 @@ def _version_counts(raw: DataFrame, name: str) -> DataFrame:
 
 
 def build_season_row_counts(listings: Listings) -> DataFrame:
+    listings.open_all()
     parts = []
     for name in LISTINGS:
         key = list(listing_key(name))
@@ -121,6 +119,7 @@ def bad_row_reason(name: str) -> Column | None:
 
 
 def build_raw_input_validation(listings: Listings) -> DataFrame:
+    listings.open_all()
     parts = []
     for name in LISTINGS:
         counts = _version_counts(listings.raw(name), name)

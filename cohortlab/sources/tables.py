@@ -18,8 +18,9 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from cohortlab.functions.columns import is_any_of
+from cohortlab.operators.combine import sort_by_key
 from cohortlab.operators.current import current_rows
 from cohortlab.session import reliable_checkpoint
 
@@ -101,25 +102,36 @@ def upsert_current(batch: DataFrame, name: str, keys: Sequence[str],
     spark = batch.sparkSession
     keys = list(keys)
     columns = list(batch.columns)
-    location = table_location(spark, name)
-    if not table_exists(spark, name):
-        merged = current_rows(batch, keys, order_col)
-        merged.hint("rebalance", partition_col).write.mode("overwrite").format("parquet").partitionBy(partition_col).save(location)
-    else:
-        stored = read_table(spark, name).select(*columns)
+    if table_exists(spark, name):
         touched = [r[0] for r in batch.select(partition_col).distinct().collect()]  # as few as there are partitions
-        existing = stored.where(F.col(partition_col).isin(touched) | (F.col(partition_col).isNull() if None in touched else F.lit(False)))
-        merged = reliable_checkpoint(current_rows(existing.unionByName(batch), keys, order_col))
-        conf = "spark.sql.sources.partitionOverwriteMode"
-        previous = spark.conf.get(conf, None)
-        spark.conf.set(conf, "dynamic")
-        try:
-            (merged.hint("rebalance", partition_col).write.mode("overwrite").format("parquet").option("partitionOverwriteMode", "dynamic")
-                   .partitionBy(partition_col).save(location))
-        finally:
-            if previous is None:
-                spark.conf.unset(conf)
-            else:
-                spark.conf.set(conf, previous)
-    _register(spark, name, partitioned=True)
+        stored = read_table(spark, name).select(*columns).where(is_any_of(partition_col, touched))
+        merged = reliable_checkpoint(current_rows(stored.unionByName(batch), keys, order_col))
+    else:
+        merged = current_rows(batch, keys, order_col)
+    replace_partitions(merged, name, partition_col)
     return read_table(spark, name).select(*columns)
+
+
+def replace_partitions(df: DataFrame, name: str, partition_col: str) -> None:
+    """Replace those partitions of stored table ``name`` that ``df`` has rows for; create the table on first use.
+
+    ``df`` must not read the files it replaces.
+    """
+    spark = df.sparkSession
+    (df.hint("rebalance", partition_col).write.mode("overwrite").format("parquet").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(partition_col).save(table_location(spark, name)))
+    _register(spark, name, partitioned=True)
+
+
+def write_sorted(df: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+    """Replace stored table ``name`` with ``df``, sorted by ``keys`` over all its files, and return the table.
+
+    Rows are dealt to files by ranges of the keys, which don't overlap.  So a
+    reader that looks for one key skips nearly all files by their statistics.
+    A null key comes first.
+    """
+    spark = df.sparkSession
+    ordered = sort_by_key(df, keys)
+    ordered.write.mode("overwrite").format("parquet").save(table_location(spark, name))
+    _register(spark, name, partitioned=False)
+    return read_table(spark, name).select(*df.columns)

@@ -42,13 +42,3 @@ def test_feature_table_shape(spark, sf001):
     assert types["Payroll"] == "double"
     keys = ft.groupBy("season", "Abb").count().where("count > 1").count()
     assert keys == 0
-
-
-def test_published_feature_table_survives_both_sinks(spark, sf001, tmp_path):
-    from cohortlab.sources.files import read_csv
-    ft = fb.season_feature_table(spark, sf001)
-    out = str(tmp_path / "features_csv")
-    stored = fb.publish_feature_table(ft, "feature_table_test", out)
-    assert stored.exceptAll(ft).count() == 0 and ft.exceptAll(stored).count() == 0
-    back = read_csv(spark, out, schema=ft.schema)
-    assert back.exceptAll(ft).count() == 0 and ft.exceptAll(back).count() == 0
