@@ -18,14 +18,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlab.plans import evaluation, feature_build, profile, quality, seasons, training
+from cohortlab.plans import (attributes, batches, ensembles, evaluation, feature_build, players, profile, quality, seasons,
+                             training)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job, by name: (spark, listings folder) -> DataFrame."""
     out: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
     for module, names in (
-        (feature_build, ["season_feature_table", "multi_season_dataset", "eligible_batters", "eligible_pitchers",
+        (feature_build, ["season_feature_table", "eligible_batters", "eligible_pitchers",
                          "batting_threshold_counts", "pitching_threshold_counts", "member_counts_joined",
                          "home_run_hitters_per_team", "team_counts_with_label", "postseason_labels",
                          "team_batting_features", "team_pitching_features", "team_money", "team_stat_join",
@@ -42,7 +43,11 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         (training, ["mlp_postseason_classifier", "forest_postseason_classifier", "boosted_postseason_classifier",
                     "cross_validated_grid", "model_comparison", "stored_model_predictions",
                     "train_evaluate_publish"]),
-        (seasons, ["season_feature_drift", "feature_selection", "season_backtest"]),
+        (batches, ["multi_season_dataset", "stacked_modelling_table"]),
+        (seasons, ["season_feature_drift", "feature_selection", "season_backtest", "next_season_forecast"]),
+        (ensembles, ["oversampling_effect", "stacked_classifier"]),
+        (players, ["batter_careers", "team_totals_check"]),
+        (attributes, ["unused_attributes"]),
     ):
         for name in names:
             out[name] = getattr(module, name)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from cohortlab.functions.columns import fill_numeric_nulls, quote
 
@@ -45,6 +45,13 @@ def join_outer_many_fill(tables: Sequence[DataFrame], keys: Sequence[str]) -> Da
     return join_many(tables, keys, "full", fill_zero=True)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on the keys, where null equals null; the keys appear once, as in ``left``."""
+    renamed = right.withColumnsRenamed({k: f"__right_{k}" for k in keys})
+    same = reduce(Column.__and__, [quote(k).eqNullSafe(quote(f"__right_{k}")) for k in keys])
+    return left.join(renamed, same, how).drop(*[f"__right_{k}" for k in keys])
+
+
 def union_many(tables: Sequence[DataFrame], by_name: bool = True,
                allow_missing: bool = False) -> DataFrame:
     """UNION ALL of any number of tables; duplicates stay.

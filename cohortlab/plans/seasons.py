@@ -19,7 +19,7 @@ from cohortlab.operators.features import correlation_pairs
 from cohortlab.operators.models import LABEL, ModelSpec, forest_spec, layout, model_input, score
 from cohortlab.operators.profiling import running_total, unpivot_columns
 from cohortlab.plans import baseball as B
-from cohortlab.plans.feature_build import build_season_feature_table
+from cohortlab.plans.feature_build import build_postseason_labels, build_season_feature_table
 from cohortlab.plans.listings import Listings
 from cohortlab.plans.oracle import define, with_ctes
 from cohortlab.session import reliable_checkpoint
@@ -72,10 +72,11 @@ def season_feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- selection
 
-def forest_predictions(train: DataFrame, test: DataFrame, spec: ModelSpec) -> DataFrame:
-    """season, Abb, Post, probability and prediction of ``test``, from a forest fitted on ``train``.
+def predictions_of(train: DataFrame, test: DataFrame, spec: ModelSpec) -> DataFrame:
+    """season, Abb, Post, probability and prediction of ``test``, from a classifier fitted on ``train``.
 
-    Both hold (keys, label, features).  If ``train`` has one class only, that is the prediction.
+    Both hold (keys, label, features).  If ``train`` has one class only, that is
+    the prediction; without any rows the probability is null.
     """
     low, high = train.agg(F.min(LABEL), F.max(LABEL)).head()
     if low == high:
@@ -131,7 +132,7 @@ def feature_selection(spark: SparkSession, base_dir: str, spec: ModelSpec | None
     for label, columns in (("selected", names), ("all", B.FEATURES)):
         if len(sizes) > 1 and columns:
             rows = model_input(features, KEYS, columns, B.LABEL)
-            scored.append(forest_predictions(rows.where(F.col(B.SEASON) < max(sizes)), rows.where(F.col(B.SEASON) == max(sizes)),
+            scored.append(predictions_of(rows.where(F.col(B.SEASON) < max(sizes)), rows.where(F.col(B.SEASON) == max(sizes)),
                                              spec or forest_spec()).withColumn("features", F.lit(label)))
     if scored:
         counts = M.confusion_counts(reduce(DataFrame.unionByName, scored), ["features"], B.LABEL)
@@ -153,7 +154,7 @@ def build_season_backtest(features: DataFrame, spec: ModelSpec | None = None, at
     rows = model_input(features, KEYS, B.FEATURES, B.LABEL)
 
     def predict(season: int) -> DataFrame:
-        found = forest_predictions(rows.where(F.col(B.SEASON) < season), rows.where(F.col(B.SEASON) == season), spec)
+        found = predictions_of(rows.where(F.col(B.SEASON) < season), rows.where(F.col(B.SEASON) == season), spec)
         earlier = sum(n for s, n in sizes.items() if s < season)
         return found.select(*KEYS, F.lit(earlier).cast("bigint").alias("train_rows"), B.LABEL, "probability", "prediction")
     with ThreadPoolExecutor(at_once) as pool:
@@ -176,6 +177,58 @@ def season_backtest(spark: SparkSession, base_dir: str, spec: ModelSpec | None =
     return predicted
 
 
+# ---------------------------------------------------------------- forecast
+
+def with_next_season(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``next_season``, the next that has feature rows, and ``next_post``, the same team's label in it.
+
+    Both are null where they aren't known.  Of several labels the greatest counts.
+    """
+    seasons = list(rows_per_season(features))
+    follows = features.sparkSession.createDataFrame(list(zip(seasons, seasons[1:])), "season int, next_season int")
+    outcome = labels.groupBy(F.col(B.SEASON).alias("next_season"), B.CODE).agg(F.max(B.LABEL).alias("next_post"))
+    return features.join(follows, B.SEASON, "left").join(outcome, ["next_season", B.CODE], "left")
+
+
+def build_next_season_forecast(features: DataFrame, labels: DataFrame, spec: ModelSpec | None = None, at_once: int = 4) -> DataFrame:
+    """For every season but the first: who reaches the postseason a season later.
+
+    A season's forest learns from all rows whose outcome was known by then.
+    """
+    spec, keys = spec or forest_spec(), [*KEYS, "next_season"]
+    rows = model_input(with_next_season(features, labels), keys, B.FEATURES, "next_post")
+    known = rows.where(F.col(LABEL).isNotNull())
+    outcomes = {r[0]: r[1] for r in known.groupBy("next_season").count().collect()}  # one row per season
+
+    def predict(season: int) -> DataFrame:
+        found = predictions_of(known.where(F.col("next_season") <= season), rows.where(F.col(B.SEASON) == season), spec)
+        learned = sum(n for s, n in outcomes.items() if s <= season)
+        return found.withColumn("train_rows", F.lit(learned).cast("bigint"))
+    seasons = list(rows_per_season(features))
+    with ThreadPoolExecutor(at_once) as pool:
+        parts = list(pool.map(predict, seasons[1:]))
+    columns = "season int, Abb string, next_season int, next_post int, train_rows bigint, probability double, prediction int"
+    if not parts:
+        return features.sparkSession.createDataFrame([], columns)
+    after = F.create_map(*[F.lit(s) for pair in zip(seasons, seasons[1:]) for s in pair])
+    return reduce(DataFrame.unionByName, parts).select(
+        *KEYS, F.try_element_at(after, F.col(B.SEASON)).alias("next_season"), F.col(B.LABEL).alias("next_post"), "train_rows",
+        "probability", "prediction")
+
+
+def next_season_forecast(spark: SparkSession, base_dir: str, spec: ModelSpec | None = None) -> DataFrame:
+    """Forecasts of the postseason a season ahead, the coming one included.
+
+    Accuracy and F0.5 of every season whose outcome is known go to the stored table ``next_season_forecast_scores``.
+    """
+    labels = build_postseason_labels(Listings.from_dir(spark, base_dir))
+    forecast = reliable_checkpoint(build_next_season_forecast(_stored_features(spark, base_dir), labels, spec))
+    counts = M.confusion_counts(forecast.where("next_post IS NOT NULL AND prediction IS NOT NULL"), [B.SEASON], "next_post")
+    overwrite_table(M.classification_metrics(counts, [B.SEASON]).select(B.SEASON, "accuracy", "f05"),
+                    table_name_for("next_season_forecast_scores", base_dir))
+    return forecast
+
+
 # ------------------------------------------------------------ reference SQL
 
 define("feature_values",
