@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from cohortlab.llm.tables import read_table
 from cohortlab.session import reliable_checkpoint, scratch_path
 
-MAGIC = "WARC/1.1\r\n"
+#: What every record of WARC 1.0 and 1.1 begins with; the rest of that line belongs to the piece behind the cut.
+MAGIC = "WARC/1."
+ROUND_ROWS = 500_000
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n\r\n"
 GAP = "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -43,11 +45,14 @@ def write_archives(pages: DataFrame, path: str, smallest_revisit: int = 100, id_
     rows = rows.withColumn("_digest", F.sha2(F.col("_body").cast("binary"), 256))
     shared = (rows.where(F.octet_length("_body") >= smallest_revisit).groupBy("_digest")
                   .agg(F.min("_key").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1"))
-    rows = rows.join(shared, "_digest", "left")
+    # Read back from files, the digests have a known size: Spark sends few of them to the pages, and pages to many of them.
+    copies = scratch_path(pages.sparkSession, "shared-payloads")
+    shared.select("_digest", "_first").write.parquet(copies)
+    rows = rows.join(pages.sparkSession.read.parquet(copies), "_digest", "left")
     revisit = F.coalesce(F.col("_key") != F.col("_first"), F.col("_first").isNotNull() & F.col("_key").isNull())
     block = F.concat(F.lit(HTTP_HEAD), F.when(revisit, F.lit("")).otherwise(F.col("_body")))
     record = F.concat(
-        F.lit(MAGIC), _line("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
+        F.lit(f"{MAGIC}1\r\n"), _line("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
         _line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce("_id", F.lit("")), F.lit(">"))),
         _line("WARC-Date", F.lit(moment)), _line("WARC-Target-URI", F.col("_url")),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("_digest"))),
@@ -59,7 +64,7 @@ def write_archives(pages: DataFrame, path: str, smallest_revisit: int = 100, id_
 
 
 def _field(header: Column, name: str) -> Column:
-    return F.regexp_extract(header, rf"(?:^|\r\n){name}: ([^\r\n]*)", 1)
+    return F.regexp_extract(header, rf"(?i)\r\n{name}:[ \t]*([^\r\n]*)", 1)
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
@@ -70,9 +75,21 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
                          F.monotonically_increasing_id().alias("row")))
 
 
-def _payload(value: Column, head: Column, length: Column) -> Column:
+def _http_size(value: Column, header: Column) -> Column:
+    """Bytes of the HTTP header between the record's own header and the payload; 0 if the record holds no HTTP message.
+
+    The message ends with the record, so a header without an end is cut off there.
+    """
+    begin = F.char_length(header) + 3
+    end = F.call_function("locate", F.lit(GAP), value, begin)
+    size = F.octet_length(F.substring(value, begin, F.when(end > 0, end - begin + 4).otherwise(F.char_length(value)).cast("int")))
+    return F.when(F.lower(_field(header, "Content-Type")).startswith("application/http"), size.cast("long")).otherwise(0)
+
+
+def _payload(value: Column) -> Column:
     """The bytes behind the record's own header and its HTTP header."""
-    return F.substring(value, (head + len(HTTP_HEAD) + 1).cast("int"), (length - len(HTTP_HEAD)).cast("int"))
+    begin = F.col("head") + F.col("http")
+    return F.substring(value.cast("binary"), (begin + 1).cast("int"), F.greatest(F.lit(0), F.col("length") - F.col("http")).cast("int"))
 
 
 def candidates(spark: SparkSession, path: str) -> DataFrame:
@@ -83,16 +100,16 @@ def candidates(spark: SparkSession, path: str) -> DataFrame:
     """
     head_end = F.instr("value", GAP)
     raw = _pieces(spark, path).withColumn(
-        "header", F.when(head_end > 0, F.substring(F.col("value"), F.lit(1), head_end + 1)))
+        "header", F.when((head_end > 0) & F.col("value").rlike("^[01]\r\n"), F.substring(F.col("value"), F.lit(1), head_end + 1)))
     raw = raw.withColumns({
         "bytes": F.octet_length("value").cast("long"), "head": (F.octet_length("header") + 2).cast("long"),
-        "length": F.regexp_extract("header", r"(?:^|\r\n)Content-Length: ([0-9]{1,18})\r\n", 1).try_cast("bigint")})
+        "length": F.regexp_extract("header", r"(?i)\r\nContent-Length:[ \t]*([0-9]{1,18})[ \t]*\r\n", 1).try_cast("bigint"),
+        "http": _http_size(F.col("value"), F.col("header"))})
     whole = F.coalesce(F.col("bytes") == F.col("head") + F.col("length") + len(GAP), F.lit(False))
-    payload = _payload(F.col("value").cast("binary"), F.col("head"), F.col("length"))
     parsed = reliable_checkpoint(raw.select(
-        "file", "block", "row", "bytes", "head", "length", whole.alias("whole"),
+        "file", "block", "row", "bytes", "head", "length", "http", whole.alias("whole"),
         _field(F.col("header"), "WARC-Type").alias("type"), _field(F.col("header"), "WARC-Record-ID").alias("record"),
-        _field(F.col("header"), "WARC-Refers-To").alias("refers"), F.when(whole, F.sha2(payload, 256)).alias("digest")))
+        _field(F.col("header"), "WARC-Refers-To").alias("refers"), F.when(whole, F.sha2(_payload(F.col("value")), 256)).alias("digest")))
     taken = F.col("bytes") + len(MAGIC)
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = parsed.groupBy("file", "block").agg(F.sum(taken).alias("_all")).select(
@@ -111,18 +128,21 @@ def reachable(links: DataFrame) -> DataFrame:
     ``links`` holds (file, offset, successor).  Every round doubles the length
     of each jump and so the part of the chain that is known.
     """
-    jumps = reliable_checkpoint(links.where("offset >= 0 AND successor IS NOT NULL").select("file", "offset", "successor"))
-    known = reliable_checkpoint(links.where("offset = 0").select("file", "offset"))
+    # Links are three numbers and a name, so each round is stored in files of up to ROUND_ROWS of them.
+    stored = lambda df: reliable_checkpoint(df.coalesce(files))
+    files = -(-links.count() // ROUND_ROWS) or 1
+    jumps = stored(links.where("offset >= 0 AND successor IS NOT NULL").select("file", "offset", "successor"))
+    known = stored(links.where("offset = 0").select("file", "offset"))
     size = known.count()
     while size:
         landed = known.join(jumps, ["file", "offset"]).select("file", F.col("successor").alias("offset"))
-        known = reliable_checkpoint(known.union(landed).distinct())
+        known = stored(known.union(landed).distinct())
         grown = known.count()
         if grown == size:
             break
         size = grown
         onward = jumps.select("file", F.col("offset").alias("successor"), F.col("successor").alias("_next"))
-        jumps = reliable_checkpoint(jumps.join(onward, ["file", "successor"]).select(
+        jumps = stored(jumps.join(onward, ["file", "successor"]).select(
             "file", "offset", F.col("_next").alias("successor")))
     return known
 
@@ -138,7 +158,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     chain = reachable(found).withColumn("reached", F.lit(True))
     marked = found.join(chain, ["file", "offset"], "left")
     records = marked.where("reached AND whole").select(
-        "record", "type", "refers", (F.col("length") - len(HTTP_HEAD)).alias("payload_bytes"),
+        "record", "type", "refers", F.greatest(F.lit(0), F.col("length") - F.col("http")).alias("payload_bytes"),
         F.col("digest").alias("payload_digest"))
     owner = F.max(F.when(F.col("reached"), F.struct("offset", "whole"))).over(Window.partitionBy("file").orderBy("offset"))
     parts = reliable_checkpoint(marked.withColumn("owner", owner).where("NOT owner.whole").select(
@@ -146,9 +166,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     if parts.head() is not None:  # some payloads hold the record start: join their pieces again
         texts = parts.join(_pieces(spark, path), ["file", "block", "row"]).groupBy("file", "begin").agg(
             F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("offset", "value"))), lambda p: p["value"]),
-                         MAGIC).cast("binary").alias("_all"))
+                         MAGIC).alias("_all"))
         joined = found.join(texts.withColumnRenamed("begin", "offset"), ["file", "offset"])
-        payload = _payload(F.col("_all"), F.col("head"), F.col("length"))
+        header = F.substring(F.col("_all"), F.lit(1), F.instr("_all", GAP) + 1)
+        joined = joined.withColumn("http", _http_size(F.col("_all"), header))
+        payload = _payload(F.col("_all"))
         records = records.union(joined.select("record", "type", "refers", F.octet_length(payload).cast("long"),
                                               F.sha2(payload, 256)))
     records = reliable_checkpoint(records)
