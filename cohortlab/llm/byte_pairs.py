@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm.tables import read_table
+from cohortlab.llm.tables import read_table, tidy
 
 # How the rank files' vocabularies split a text: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -167,7 +167,7 @@ def encode_documents(docs: DataFrame, coder: BytePairs, id_col: str = "doc_id",
                 ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate(found)))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids], names=["id", "ids"])
     read = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
-    return read.mapInArrow(encode, "id long, ids array<int>").withColumnRenamed("id", id_col)
+    return read.mapInArrow(tidy(encode), "id long, ids array<int>").withColumnRenamed("id", id_col)
 
 
 def decode_documents(encoded: DataFrame, coder: BytePairs, ids_col: str = "ids") -> DataFrame:

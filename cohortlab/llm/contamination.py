@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm.tables import read_table
+from cohortlab.llm.tables import read_table, tidy
 
 GRAM = 8
 #: Common pieces line up if their window starts are about this many bytes apart.
@@ -193,7 +193,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2
                           data[n][start:end].decode("utf-8", "replace"), data[n][end:end + MARGIN].decode("utf-8", "ignore"), index.items[i][1].decode("utf-8", "replace")) for n, start, end, i in index.candidates(data)]
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), arrow.types)], schema=arrow)
-        return texts.mapInArrow(match, "id long, item long, start long, end long, before string, part string, after string, wanted string")
+        return texts.mapInArrow(tidy(match), "id long, item long, start long, end long, before string, part string, after string, wanted string")
     found = passes(0)
     for block in range(1, blocks):
         found = found.union(passes(block))

@@ -11,12 +11,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm.tables import read_table
+from cohortlab.functions.columns import quote
+from cohortlab.llm.tables import read_table, tidy
 
 FEATURES = 4096
 UNKNOWN = "und"
@@ -49,7 +49,7 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
             rows += batch.num_rows
         total[-1] = rows
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES + 1)), pa.array(total)], names=["feature", "n"])
-    found = texts.select("text").mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n")).collect()
+    found = texts.select("text").mapInArrow(tidy(count), "feature long, n long").groupBy("feature").agg(F.sum("n")).collect()
     out = np.zeros(FEATURES + 1, np.int64)
     for feature, n in found:  # one row per feature, however many texts there are
         out[feature] = n
@@ -89,13 +89,13 @@ def fit_centroids(train: DataFrame, sample_per_language: int = 2000, clusters: i
     sample = (train.join(F.broadcast(sizes), "lang")  # one row per language
                    .where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < share * 1_000_003))
 
-    def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        texts = [t for t in rows.sort_values("id")["text"] if has_letter(t)]
-        if not texts:
-            return pd.DataFrame({"lang": [], "centre": [], "reach": []})
-        centres, reach = cluster(vectors(texts, idf), clusters)
-        return pd.DataFrame({"lang": rows["lang"].iloc[0], "centre": [c.tolist() for c in centres], "reach": reach})
-    found = sorted(sample.groupBy("lang").applyInPandas(fit, "lang string, centre array<float>, reach double").collect())
+    schema = pa.schema([("lang", pa.string()), ("centre", pa.list_(pa.float32())), ("reach", pa.float64())])
+
+    def fit(rows: pa.Table) -> pa.Table:
+        texts = [t for t in rows.sort_by("id")["text"].to_pylist() if has_letter(t)]
+        centres, reach = cluster(vectors(texts, idf), clusters) if texts else ([], [])
+        return pa.table([[rows["lang"][0].as_py()] * len(centres), list(centres), reach], schema=schema)
+    found = sorted(sample.groupBy("lang").applyInArrow(fit, "lang string, centre array<float>, reach double").collect())
     return {"idf": idf, "langs": [r[0] for r in found], "reach": np.array([r[2] for r in found]),
             "centres": np.array([r[1] for r in found], np.float32).reshape(-1, FEATURES)}
 
@@ -109,28 +109,30 @@ def identify_languages(docs: DataFrame, model: dict[str, object], reject_at: flo
     that its centroid has to its own training texts, unless it has fewer than
     ``judged_from`` characters, too few to be like any language.  Ties go to the language
     first in the alphabet.  A model without languages names ``und`` and rejects
-    only texts without letters.
+    only texts without letters.  Columns of the new ones' names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double, rejected boolean")
+    def named(texts: pa.Array) -> pa.Array:
         m = shared.value
-        for texts in batches:
-            out = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "rejected": True}, index=range(len(texts)))
-            known = [i for i, t in enumerate(texts) if has_letter(t)]
-            out.loc[known, "rejected"] = False
-            for at in range(0, len(known) if m["langs"] else 0, 256):
-                rows = known[at:at + 256]
-                similarity = vectors((texts.iloc[i] for i in rows), m["idf"]) @ m["centres"].T
-                best = similarity.argmax(1)
-                score = similarity[np.arange(len(rows)), best].astype(float).clip(0, 1)
-                out.loc[rows, "lang_pred"] = [m["langs"][k] for k in best]
-                out.loc[rows, "score"] = score
-                long = texts.iloc[rows].str.len().to_numpy() >= judged_from
-                out.loc[rows, "rejected"] = long & (score < reject_at * m["reach"][best])
-            yield out
-    named = F.pandas_udf(predict, "lang_pred string, score double, rejected boolean")
-    return docs.withColumn("_named", named(F.col(text_col).cast("string"))).select(*[docs[c] for c in docs.columns], "_named.*")
+        langs, scores, rejected = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
+        known = [i for i, t in enumerate(texts) if has_letter(t.as_py())]
+        rejected[known] = False
+        for at in range(0, len(known) if m["langs"] else 0, 256):
+            rows = known[at:at + 256]
+            similarity = vectors((texts[i].as_py() for i in rows), m["idf"]) @ m["centres"].T
+            best = similarity.argmax(1)
+            scores[rows] = similarity[np.arange(len(rows)), best].astype(float).clip(0, 1)
+            long = np.array([len(texts[i].as_py()) >= judged_from for i in rows])
+            rejected[rows] = long & (scores[rows] < reject_at * m["reach"][best])
+            for i, k in zip(rows, best):
+                langs[i] = m["langs"][k]
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores), pa.array(rejected)],
+                                          names=["lang_pred", "score", "rejected"])
+    # The row's own columns travel as one, so that none can clash with those added here.
+    own = F.struct(*[quote(c) for c in docs.columns if c not in ("lang_pred", "score", "rejected")])
+    return docs.select(own.alias("_row"), named(F.col(text_col).cast("string")).alias("_named")).select("_row.*", "_named.*")
 
 
 def id_remainder(id_col: str, divisor: int) -> Column:

@@ -33,6 +33,7 @@ from cohortlab.session import reliable_checkpoint
 END = b""  # no word is empty, so it stands for the end of a text, and for what precedes the first word
 #: Words without a place among the most frequent ones are numbered from here on, by a hash.
 RARE = 1 << 62
+GROUP_WORDS = 3_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Two neighbouring words, and twice the text's place in its block, plus one if the text is learned from.
 PAIR = np.dtype([("before", "<i8"), ("word", "<i8"), ("text", "<u4")])
@@ -93,15 +94,20 @@ def least_count(counted: DataFrame, most: int) -> int:
     return least
 
 
-def word_numbers(places: dict[bytes, int], texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, dict[bytes, int]]:
-    """The numbers of all words of the texts, the number of words of each, and the rare words' numbers."""
-    split = [words(t) for t in texts]
-    found = list(chain.from_iterable(split))
+def numbers_of(places: dict[bytes, int], found: list[bytes]) -> tuple[np.ndarray, dict[bytes, int]]:
+    """The numbers of the words, and those of the rare ones among them by word."""
     numbers = np.fromiter(map(places.get, found, repeat(-1)), np.int64, len(found))
     at = np.flatnonzero(numbers < 0)
     odd = [found[i] for i in at.tolist()]
     rare = {w: RARE | int.from_bytes(hashlib.blake2b(w, digest_size=8).digest()) >> 2 for w in set(odd)}
     numbers[at] = np.fromiter(map(rare.get, odd), np.int64, len(odd))
+    return numbers, rare
+
+
+def word_numbers(places: dict[bytes, int], texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, dict[bytes, int]]:
+    """The numbers of all words of the texts, the number of words of each, and the rare words' numbers."""
+    split = [words(t) for t in texts]
+    numbers, rare = numbers_of(places, list(chain.from_iterable(split)))
     return numbers, np.array([len(s) for s in split]), rare
 
 
@@ -122,11 +128,16 @@ def context_counts(docs: DataFrame, names: object, end: int, heavy: int, crowd:
     """For the first ``heavy`` words: number, how often one follows it, how many kinds do, and (word, n) of those used over ``crowd`` times."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = {w: i for i, w in enumerate(names.value)}
+        first_words = {w: i for i, w in enumerate(names.value[:heavy])}
         for batch in blocks(batches):
-            numbers, sizes, _ = word_numbers(places, batch.column(0).to_pylist())
-            before, learn = preceding(numbers, end), np.repeat(batch.column(1).to_numpy(zero_copy_only=False), sizes)
-            at = np.flatnonzero(before < heavy)
-            order = at[np.lexsort((numbers[at], before[at]))]
+            split = [words(t) for t in batch.column(0).to_pylist()]
+            found = list(chain.from_iterable(split))
+            # Only what follows one of the few heavy words needs a number.
+            before = preceding(np.fromiter(map(first_words.get, found, repeat(-1)), np.int64, len(found)), end if end < heavy else -1)
+            at = np.flatnonzero(before >= 0)
+            before, numbers = before[at], numbers_of(places, [found[i] for i in at.tolist()])[0]
+            learn = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), [len(s) for s in split])[at]
+            order = np.lexsort((numbers, before))
             if len(order):
                 b, w = before[order], numbers[order]
                 first = np.flatnonzero(np.append(True, (b[1:] != b[:-1]) | (w[1:] != w[:-1])))
@@ -169,11 +180,12 @@ def score_texts(docs: DataFrame, learn: str, frequent: int = 200_000, discount:
     work but not the result.  Repeated rows count and are returned as often
     as they occur.  Without texts to learn from, all words are equally new.
     """
-    spark, parts = docs.sparkSession, task_count(docs)
+    spark = docs.sparkSession
     rows = docs.select(F.col(text_col).cast("string").alias("text"), F.coalesce(F.expr(learn), F.lit(False)).alias("learn"),
                        F.col(id_col).cast("long").alias("id"), F.monotonically_increasing_id().alias("row"))
     vocabulary = reliable_checkpoint(count_words(rows))
     tokens, all_kinds, uses = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.coalesce(F.sum("uses"), F.lit(0))).head()
+    parts = max(task_count(docs), -(-uses // GROUP_WORDS))  # a task holds one group of pairs at a time
     new = max(discount * all_kinds, 1.0)  # the discounts' sum, which is what a new word gets
     top = vocabulary.where((F.col("uses") >= least_count(vocabulary, frequent)) | (F.col("word") == END)).toArrow().sort_by(
         [("uses", "descending"), ("word", "ascending")])

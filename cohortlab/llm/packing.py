@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlab.llm.tables import read_table
+from cohortlab.llm.tables import read_table, tidy
 from cohortlab.session import reliable_checkpoint
 
 CACHED_WORDS = 300_000
@@ -173,7 +173,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
     types = "id long, start long, length long, ids_crc32 long, doc_tokens long, part long, nth long"
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        cut, types + (", ids array<int>" if keep_ids else ""))
+        tidy(cut), types + (", ids array<int>" if keep_ids else ""))
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 1, keep_ids: bool = False,

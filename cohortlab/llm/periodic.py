@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.llm.tables import tidy
+
 
 def lyndon_groups(words: list[int], kinds: int) -> tuple[np.ndarray, np.ndarray]:
     """The group of each place and its length: places of one group start with the same longest Lyndon word.
@@ -148,7 +150,7 @@ def collapse_runs(docs: DataFrame, min_length: int = 6, min_repeats: int = 4, id
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(runs, out.field(1).type), pa.array(collapsed, pa.binary())],
                                              schema=out)
     read = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
-    return (read.mapInArrow(collapse, "id long, runs array<struct<start:long,length:long,period:long>>, collapsed binary")
+    return (read.mapInArrow(tidy(collapse), "id long, runs array<struct<start:long,length:long,period:long>>, collapsed binary")
                 .select(F.col("id").alias(id_col), "runs", F.col("collapsed").cast("string").alias("collapsed")))
 
 

@@ -18,15 +18,16 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm.tables import read_table, task_count
+from cohortlab.functions.columns import quote
+from cohortlab.llm.tables import read_table, task_count, tidy
 from cohortlab.session import reliable_checkpoint
 
 PIECE = 32
+GROUP_BYTES = 4_000_000
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(9).integers(1, 1 << 63, 256, np.uint64)
 _powers: dict[str, np.ndarray] = {}
@@ -220,7 +221,8 @@ def find_repeats(docs: DataFrame, window: int = 100, crowd: int = 20_000) -> Dat
     If more than ``crowd`` different runs share one hash, as where very many
     documents continue with one passage, their windows are dealt one by one.
     """
-    parts = 5 * task_count(docs)
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0))).head()[0]
+    parts = max(5 * task_count(docs), -(-size // GROUP_BYTES))  # a task holds one group at a time
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,7 +241,7 @@ def find_repeats(docs: DataFrame, window: int = 100, crowd: int = 20_000) -> Dat
             yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(
                 [rows[ends[b - 1] if b else 0:ends[b]].tobytes() for b in used], pa.binary())], names=["bucket", "data"])
     binary = docs.select("id", F.col("text").cast("binary").alias("text"))
-    compared = (binary.mapInArrow(scan, "bucket int, data binary").groupBy("bucket")
+    compared = (binary.mapInArrow(tidy(scan), "bucket int, data binary").groupBy("bucket")
                       .applyInArrow(lambda t: _compare_runs(t, crowd), "doc long, key long, kind int, span long"))
     pick = lambda *kinds: F.collect_list(F.when(F.col("kind").isin(*kinds), F.col("span")))
     found = reliable_checkpoint(compared.groupBy("doc").agg(
@@ -272,13 +274,28 @@ def find_repeats(docs: DataFrame, window: int = 100, crowd: int = 20_000) -> Dat
         return pa.table({"doc": doc[first], "span": start[first] << 32 | count})
     unsure = found.where(F.size("open") > 0).select(F.col("doc").alias("id"), "open")
     sorted_ = (binary.join(unsure, "id").select("id", "text", "open")
-                     .mapInArrow(cut, "bucket int, doc long, start long, text binary")
+                     .mapInArrow(tidy(cut), "bucket int, doc long, start long, text binary")
                      .groupBy("bucket").applyInArrow(sort, "doc long, span long"))
     return (found.select("doc", F.explode("spans").alias("span")).union(sorted_)
                  .groupBy(F.col("doc").alias("id")).agg(F.collect_list("span").alias("spans")))
 
 
-def remove_repeats(docs: DataFrame, window: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _to_characters(data: bytes, cuts: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The cuts of UTF-8 text, widened where they begin or end within a character."""
+    inside = lambda at: at < len(data) and data[at] & 0xC0 == 0x80
+    out: list[tuple[int, int]] = []
+    for begin, end in cuts:
+        while inside(begin):
+            begin -= 1
+        while inside(end):
+            end += 1
+        if out and begin <= out[-1][1]:
+            begin = out.pop()[0]
+        out.append((begin, end))
+    return out
+
+
+def remove_repeats(docs: DataFrame, window: int = 100, whole_characters: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add kept, the bytes left, and removed, the maximal (begin, end) spans taken out, to every row.
 
     A byte goes if it lies in a string of ``window`` bytes that also starts
@@ -286,22 +303,30 @@ def remove_repeats(docs: DataFrame, window: int = 100, id_col: str = "doc_id", t
     All strings are judged on the input.  A null text is empty; texts shorter
     than ``window`` stay whole.  Rows with equal ids count as one document, so
     copies of a row all keep the same bytes; a null id comes before all others.
+    With ``whole_characters``, a character that a cut goes through goes too, so
+    that the bytes left are text.  Columns named kept or removed are replaced.
     """
     key = F.coalesce(docs[id_col].cast("long"), F.lit(-(1 << 63)))
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
     spans = find_repeats(docs.select(key.alias("id"), text.alias("text")), window).select(F.col("id").alias("_id"), "spans")
 
-    def strip(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+    span = pa.struct([("begin", pa.int64()), ("end", pa.int64())])
+
+    @F.arrow_udf("kept binary, removed array<struct<begin: long, end: long>>")
+    def stripped(texts: pa.Array, found: pa.Array) -> pa.Array:
         kept, removed = [], []
-        for data, spans in zip(texts, found):
-            cuts = _covered([] if spans is None else [int(s) for s in spans], window, len(data))
+        for text, spans in zip(texts, found):
+            data = text.as_py()
+            cuts = _covered(spans.as_py() or [], window, len(data))
+            cuts = _to_characters(data, cuts) if whole_characters else cuts
             edges = [0, *(e for cut in cuts for e in cut), len(data)]
-            kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
+            kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])) if cuts else data)
             removed.append([{"begin": a, "end": b} for a, b in cuts])
-        return pd.DataFrame({"kept": kept, "removed": removed})
-    stripped = F.pandas_udf(strip, "kept binary, removed array<struct<begin: long, end: long>>")
-    return (docs.withColumns({"_id": key, "_text": text.cast("binary")}).join(spans, "_id", "left")
-                .withColumn("_left", stripped("_text", "spans")).select(*docs.columns, "_left.kept", "_left.removed"))
+        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.list_(span))], names=["kept", "removed"])
+    # The row's own columns travel as one, so that none can clash with those added here.
+    own = F.struct(*[quote(c) for c in docs.columns if c not in ("kept", "removed")])
+    return (docs.select(own.alias("_row"), key.alias("_id"), text.cast("binary").alias("_text")).join(spans, "_id", "left")
+                .withColumn("_left", stripped("_text", "spans")).select("_row.*", "_left.kept", "_left.removed"))
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.components import connected_components
-from cohortlab.llm.tables import read_table
+from cohortlab.llm.tables import read_table, tidy
 from cohortlab.session import reliable_checkpoint
 
 SEED = 42
@@ -49,7 +49,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text
             found = np.fromiter((fingerprint(t.as_py(), shingle) for t in batch.column(1)), np.uint64, batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], schema=schema)
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        hashed, "id long, fp long")
+        tidy(hashed), "id long, fp long")
 
 
 def block_masks(distance: int, blocks: int) -> list[int]:

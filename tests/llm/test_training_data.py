@@ -197,7 +197,7 @@ def test_shards_are_equal_and_gapless(docs, rows, empty):
 
 def test_archives_round_trip(spark, tmp_path):
     page = "<html>" + prose(1, 40) + "</html>"
-    record = f"{warc.MAGIC}WARC-Type: response\r\nWARC-Record-ID: <urn:page:77>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    record = f"{warc.MAGIC}1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:77>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     pages = [(1, "http://a", page), (2, None, page), (3, "b\r\nx: y", "short"), (4, "c", "short"), (5, "d", None),
              (6, "e", f"before {record}{record} after"), (7, "f", warc.MAGIC * 3), (8, "g", "é\r\n\r\n" * 50)]
     for files in (1, 3):
@@ -210,6 +210,26 @@ def test_archives_round_trip(spark, tmp_path):
             r = got[f"<urn:page:{i}>"]
             assert (r.payload_bytes, r.payload_digest) == (len(data), hashlib.sha256(data).hexdigest())
             assert (r.type, r.refers) == (("revisit", "<urn:page:1>") if i == 2 else ("response", ""))
+    none = str(tmp_path / "none")
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), none)
+    assert warc.read_archives(spark, none).count() == 0
+
+
+@pytest.mark.parametrize("version", ["WARC/1.0", "WARC/1.1"])
+def test_archives_of_other_writers(spark, tmp_path, version):
+    """Other HTTP headers, lower-case names, records without an HTTP message, and one that is cut off within its header."""
+    def record(number, kind, content, block):
+        return (f"{version}\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:{number}>\r\nContent-Type: {content}\r\n"
+                f"content-length:{len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n"
+    http = b"HTTP/1.0 404 Not Found\r\nServer: WARC/1.9\r\nX: \xc3\xa9\r\n\r\n"
+    body = "<p>é\r\n\r\n".encode() + version.encode() + b"\r\n</p>"
+    data = (record(1, "warcinfo", "application/warc-fields", b"software: x\r\n") + record(2, "response", "application/http;msgtype=response", http + body)
+            + record(3, "resource", "text/html", b"") + record(4, "response", "application/http", b"HTTP/1.1 200 OK\r\n\r\n" + b"ab" * 500)
+            + record(5, "response", "application/http", b"HTTP/1.1 204"))
+    (tmp_path / "a.warc").write_bytes(data)
+    got = {r.record: (r.type, r.payload_bytes, r.payload_digest) for r in warc.read_archives(spark, str(tmp_path)).collect()}
+    want = {1: ("warcinfo", b"software: x\r\n"), 2: ("response", body), 3: ("resource", b""), 4: ("response", b"ab" * 500), 5: ("response", b"")}
+    assert got == {f"<urn:{i}>": (kind, len(b), hashlib.sha256(b).hexdigest()) for i, (kind, b) in want.items()}
 
 
 def test_top_k_equals_brute_force(spark):
