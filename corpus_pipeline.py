@@ -24,7 +24,8 @@ from cohortlab.session import scratch_path
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those unlike every language that the labelled ones teach."""
-    return identify_languages(docs, fit_centroids(docs)).where("NOT rejected").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    return identify_languages(rows, fit_centroids(docs), text_col="row.text").where("NOT rejected").select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,12 +39,12 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A character that a cut goes through is left out whole.  Untouched rows stay as they are.
     """
-    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    cut = remove_repeats(docs).withColumn("_cut", F.when(F.size("removed") > 0, text))
-    return cut.where("_cut IS NULL OR _cut <> ''").select(*[
-        F.coalesce("_cut", "text").alias(c) if c == "text" else
-        F.when(F.col("_cut").isNull(), F.col(c)).otherwise(F.length("_cut")).alias(c) if c == "n_chars" else F.col(c)
-        for c in docs.columns])
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    cut = remove_repeats(rows, whole_characters=True, id_col="row.doc_id", text_col="row.text").select(
+        "row", F.when(F.size("removed") > 0, F.col("kept").cast("string")).alias("cut"))
+    changed = {"text": F.coalesce("cut", "row.text"), "n_chars": F.coalesce(F.length("cut"), "row.n_chars") if "n_chars" in docs.columns else None}
+    return cut.where("cut IS NULL OR cut <> ''").select(*[
+        changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
