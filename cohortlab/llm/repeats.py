@@ -323,10 +323,11 @@ def remove_repeats(docs: DataFrame, window: int = 100, whole_characters: bool =
             kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])) if cuts else data)
             removed.append([{"begin": a, "end": b} for a, b in cuts])
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.list_(span))], names=["kept", "removed"])
-    # The row's own columns travel as one, so that none can clash with those added here.
+    # The row's own columns travel as one, so that none can clash with those added here, and the text only once.
     own = F.struct(*[quote(c) for c in docs.columns if c not in ("kept", "removed")])
-    return (docs.select(own.alias("_row"), key.alias("_id"), text.cast("binary").alias("_text")).join(spans, "_id", "left")
-                .withColumn("_left", stripped("_text", "spans")).select("_row.*", "_left.kept", "_left.removed"))
+    joined = docs.select(own.alias("_row"), key.alias("_id")).join(spans, "_id", "left")
+    data = F.coalesce(joined[f"_row.{text_col}"].cast("string"), F.lit("")).cast("binary")
+    return joined.withColumn("_left", stripped(data, "spans")).select("_row.*", "_left.kept", "_left.removed")
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
