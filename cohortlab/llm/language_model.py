@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.language import id_remainder
-from cohortlab.llm.tables import read_table, task_count
+from cohortlab.llm.tables import read_table, release_shuffles, task_count, tidy
 from cohortlab.llm.trie import Trie, fit_pairs
 from cohortlab.session import reliable_checkpoint
 
@@ -94,23 +94,6 @@ def least_count(counted: DataFrame, most: int) -> int:
     return least
 
 
-def numbers_of(places: dict[bytes, int], found: list[bytes]) -> tuple[np.ndarray, dict[bytes, int]]:
-    """The numbers of the words, and those of the rare ones among them by word."""
-    numbers = np.fromiter(map(places.get, found, repeat(-1)), np.int64, len(found))
-    at = np.flatnonzero(numbers < 0)
-    odd = [found[i] for i in at.tolist()]
-    rare = {w: RARE | int.from_bytes(hashlib.blake2b(w, digest_size=8).digest()) >> 2 for w in set(odd)}
-    numbers[at] = np.fromiter(map(rare.get, odd), np.int64, len(odd))
-    return numbers, rare
-
-
-def word_numbers(places: dict[bytes, int], texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, dict[bytes, int]]:
-    """The numbers of all words of the texts, the number of words of each, and the rare words' numbers."""
-    split = [words(t) for t in texts]
-    numbers, rare = numbers_of(places, list(chain.from_iterable(split)))
-    return numbers, np.array([len(s) for s in split]), rare
-
-
 def blocks(batches: Iterator[pa.RecordBatch], most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """The batches, cut where the texts (first column) reach about ``most`` bytes."""
     for batch in batches:
@@ -119,31 +102,72 @@ def blocks(batches: Iterator[pa.RecordBatch], most: int = 4_000_000) -> Iterator
         yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if a < b)
 
 
+def number_words(docs: DataFrame, names: object) -> DataFrame:
+    """The texts of docs (text, learn, id, row) in blocks, their words as numbers: splitting texts is slow, so it is done once.
+
+    A word's number is its place among the frequent ``names``.  Rare words are numbered -1, -2 and so on within their block, which
+    spells them out.
+    """
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = {w: i for i, w in enumerate(names.value)}
+        for batch in blocks(batches):
+            split = [words(t) for t in batch.column(0).to_pylist()]
+            found = list(chain.from_iterable(split))
+            numbers = np.fromiter(map(places.get, found, repeat(-1)), np.int32, len(found))
+            at = np.flatnonzero(numbers < 0)
+            odd = [found[i] for i in at.tolist()]
+            rare = {w: -1 - i for i, w in enumerate(dict.fromkeys(odd))}
+            numbers[at] = np.fromiter(map(rare.get, odd), np.int32, len(odd))
+            yield pa.RecordBatch.from_arrays([
+                pa.array([batch.column(3)[0].as_py()]), pa.array([batch.column(1).to_pylist()], pa.list_(pa.bool_())),
+                pa.array([batch.column(2).to_pylist()], pa.list_(pa.int64())), pa.array([[len(s) for s in split]], pa.list_(pa.int64())),
+                pa.array([pa.compress(numbers.tobytes(), "zstd", asbytes=True)], pa.binary()), pa.array([list(rare)], pa.list_(pa.binary()))],
+                names=["block", "learn", "ids", "sizes", "numbers", "rare"])
+    return docs.select("text", "learn", "id", "row").mapInArrow(
+        tidy(number), "block long, learn array<boolean>, ids array<long>, sizes array<long>, numbers binary, rare array<binary>")
+
+
+class Block:
+    """One row of ``number_words``: the numbers of all its words, rare ones by a hash from RARE on."""
+
+    def __init__(self, row: dict[str, object]) -> None:
+        self.block, self.ids, self.learn = row["block"], row["ids"], np.array(row["learn"], bool)
+        self.sizes = np.array(row["sizes"], np.int64)
+        size = int(self.sizes.sum())
+        numbers = np.frombuffer(pa.decompress(row["numbers"], size * 4, "zstd", asbytes=True), np.int32)
+        self.rare = row["rare"]
+        self.hashes = np.array([RARE | int.from_bytes(hashlib.blake2b(w, digest_size=8).digest()) >> 2 for w in self.rare], np.int64)
+        self.is_rare = np.flatnonzero(numbers < 0)
+        self.places = -1 - numbers[self.is_rare]
+        self.numbers = numbers.astype(np.int64)
+        self.numbers[self.is_rare] = self.hashes[self.places]
+
+
+def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield Block(batch.slice(i, 1).to_pylist()[0])
+
+
 def preceding(numbers: np.ndarray, end: int) -> np.ndarray:
     """The number of the word before each; every text ends with END, so it also precedes the next one's first word."""
     return np.append(end, numbers[:-1])
 
 
-def context_counts(docs: DataFrame, names: object, end: int, heavy: int, crowd: float) -> list[tuple[int, int, int, list[tuple[int, int]]]]:
+def context_counts(numbered: DataFrame, end: int, heavy: int, crowd: float) -> list[tuple[int, int, int, list[tuple[int, int]]]]:
     """For the first ``heavy`` words: number, how often one follows it, how many kinds do, and (word, n) of those used over ``crowd`` times."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = {w: i for i, w in enumerate(names.value)}
-        first_words = {w: i for i, w in enumerate(names.value[:heavy])}
-        for batch in blocks(batches):
-            split = [words(t) for t in batch.column(0).to_pylist()]
-            found = list(chain.from_iterable(split))
-            # Only what follows one of the few heavy words needs a number.
-            before = preceding(np.fromiter(map(first_words.get, found, repeat(-1)), np.int64, len(found)), end if end < heavy else -1)
-            at = np.flatnonzero(before >= 0)
-            before, numbers = before[at], numbers_of(places, [found[i] for i in at.tolist()])[0]
-            learn = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), [len(s) for s in split])[at]
+        for block in read_blocks(batches):
+            before = preceding(block.numbers, end)
+            at = np.flatnonzero(before < heavy)
+            before, numbers, learn = before[at], block.numbers[at], np.repeat(block.learn, block.sizes)[at]
             order = np.lexsort((numbers, before))
             if len(order):
                 b, w = before[order], numbers[order]
                 first = np.flatnonzero(np.append(True, (b[1:] != b[:-1]) | (w[1:] != w[:-1])))
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (b[first], w[first], np.add.reduceat(
                     learn[order].astype(np.int64), first), np.diff(np.append(first, len(order))))], names=["before", "word", "n", "uses"])
-    pairs = docs.select("text", "learn").mapInArrow(count, "before long, word long, n long, uses long").groupBy("before", "word").agg(
+    pairs = numbered.mapInArrow(count, "before long, word long, n long, uses long").groupBy("before", "word").agg(
         F.sum("n").alias("n"), F.sum("uses").alias("uses"))
     return pairs.groupBy("before").agg(F.sum("n"), F.count_if(F.col("n") > 0), F.collect_list(
         F.when(F.col("uses") > crowd, F.struct("word", "n")))).collect() if heavy else []
@@ -194,7 +218,9 @@ def score_texts(docs: DataFrame, learn: str, frequent: int = 200_000, discount:
     shared = spark.sparkContext.broadcast(names)
     contexts = np.zeros((2, heavy), np.int64)
     crowded = {}
-    for before, n, different, pairs in context_counts(rows, shared, end, heavy, crowd):
+    numbered = reliable_checkpoint(number_words(rows, shared))
+    release_shuffles(spark)
+    for before, n, different, pairs in context_counts(numbered, end, heavy, crowd):
         contexts[:, before] = n, different
         crowded |= {before << 32 | word: n for word, n in pairs}
     codes = np.array(sorted(crowded), np.int64)
@@ -215,32 +241,28 @@ def score_texts(docs: DataFrame, learn: str, frequent: int = 200_000, discount:
     task = lambda mixed: ((mixed >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = {w: i for i, w in enumerate(shared.value)}
-        for batch in blocks(batches):
-            numbers, _, rare = word_numbers(places, batch.column(0).to_pylist())
-            at = np.flatnonzero(numbers >= RARE)
-            met = np.unique(np.stack([numbers[at], task(deal(preceding(numbers, end)[at], numbers[at]))], 1), axis=0)
-            spelled = {number: w for w, number in rare.items()}
-            yield pa.RecordBatch.from_arrays([pa.array([spelled[x] for x in met[:, 0].tolist()], pa.binary()), pa.array(met[:, 0]), pa.array(
-                met[:, 1].astype(np.int32))], names=["word", "number", "task"])
+        for block in read_blocks(batches):
+            at = block.is_rare
+            tasks = task(deal(preceding(block.numbers, end)[at], block.numbers[at])).astype(np.int64)
+            place, tasks = np.divmod(np.unique(block.places * np.int64(parts) + tasks), parts)
+            yield pa.RecordBatch.from_arrays([pa.array([block.rare[i] for i in place.tolist()], pa.binary()), pa.array(block.hashes[place]),
+                                              pa.array(tasks.astype(np.int32))], names=["word", "number", "task"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = {w: i for i, w in enumerate(shared.value)}
-        for batch in blocks(batches):
-            numbers, sizes, _ = word_numbers(places, batch.column(0).to_pylist())
-            before, block = preceding(numbers, end), batch.column(3)[0].as_py()
-            mixed = deal(before, numbers)
+        for block in read_blocks(batches):
+            before = preceding(block.numbers, end)
+            mixed = deal(before, block.numbers)
             order = np.argsort(mixed)
-            text = np.repeat(np.arange(len(sizes)) * 2 + batch.column(1).to_numpy(zero_copy_only=False), sizes)
+            text = np.repeat(np.arange(len(block.sizes)) * 2 + block.learn, block.sizes)
             edges = np.searchsorted(task(mixed[order]), np.arange(parts + 1))
             used = np.flatnonzero(np.diff(edges))
-            data = [_packed([x[order[edges[k]:edges[k + 1]]] for x in (before, numbers, text)], PAIR) for k in used]
+            data = [_packed([x[order[edges[k]:edges[k + 1]]] for x in (before, block.numbers, text)], PAIR) for k in used]
             # the texts' ids and sizes travel along, so that they are read together with the words
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.append(used, block % parts).astype(np.int32)), pa.array([block] * (len(used) + 1)),
+                pa.array(np.append(used, block.block % parts).astype(np.int32)), pa.array([block.block] * (len(used) + 1)),
                 pa.array(np.append(np.diff(edges)[used], 0)), pa.array([*data, b""], pa.binary()),
-                pa.array([None] * len(used) + [batch.column(2).to_pylist()], pa.list_(pa.int64())),
-                pa.array([None] * len(used) + [sizes.tolist()], pa.list_(pa.int64()))], names=["task", *_BLOCK.names])
+                pa.array([None] * len(used) + [block.ids], pa.list_(pa.int64())),
+                pa.array([None] * len(used) + [block.sizes.tolist()], pa.list_(pa.int64()))], names=["task", *_BLOCK.names])
 
     def score(pairs: pa.Table, rare: pa.Table) -> pa.Table:
         heads = pairs.filter(pc.equal(pairs["size"], 0)).select(_BLOCK.names)
@@ -289,10 +311,10 @@ def score_texts(docs: DataFrame, learn: str, frequent: int = 200_000, discount:
                 sums[:, text] += found
         return pa.table({"id": ids, "n_tokens": sizes, "n_known": sums[0].astype(np.int64), "train_tokens": np.full(len(ids), tokens),
                          "base_score": sums[1], "score": sums[2]})
-    met = (rows.select("text").mapInArrow(rare_words, "word binary, number long, task int").distinct()
+    met = (numbered.mapInArrow(rare_words, "word binary, number long, task int").distinct()
                .join(vocabulary.select("word", "n"), "word").select("task", "number", "n"))
     kind = "block long, size long, data binary, ids array<long>, sizes array<long>"
-    scored = rows.mapInArrow(pack, f"task int, {kind}").groupBy("task").cogroup(met.groupBy("task")).applyInArrow(score, kind)
+    scored = numbered.mapInArrow(pack, f"task int, {kind}").groupBy("task").cogroup(met.groupBy("task")).applyInArrow(score, kind)
     return scored.groupBy("block").applyInArrow(total, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
                                                 ).withColumnRenamed("id", id_col)
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import quote
-from cohortlab.llm.tables import read_table, task_count, tidy
+from cohortlab.llm.tables import read_table, release_shuffles, task_count, tidy
 from cohortlab.session import reliable_checkpoint
 
 PIECE = 32
@@ -221,6 +221,7 @@ def find_repeats(docs: DataFrame, window: int = 100, crowd: int = 20_000) -> Dat
     If more than ``crowd`` different runs share one hash, as where very many
     documents continue with one passage, their windows are dealt one by one.
     """
+    release_shuffles(docs.sparkSession)
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text").cast("long")), F.lit(0))).head()[0]
     parts = max(5 * task_count(docs), -(-size // GROUP_BYTES))  # a task holds one group at a time
 
@@ -246,6 +247,7 @@ def find_repeats(docs: DataFrame, window: int = 100, crowd: int = 20_000) -> Dat
     pick = lambda *kinds: F.collect_list(F.when(F.col("kind").isin(*kinds), F.col("span")))
     found = reliable_checkpoint(compared.groupBy("doc").agg(
         pick(REPEATED).alias("spans"), F.collect_list(F.when(F.col("kind") != REPEATED, F.struct("key", "kind", "span"))).alias("open")))
+    release_shuffles(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -38,6 +38,16 @@ def tidy(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -
     return run
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps that nothing refers to any more.
+
+    Spark does so only after a garbage collection on the driver, which may not
+    come before the next large shuffle is written beside them.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def running_positions(df: DataFrame, order: Sequence[str], weights: dict[str, str]) -> DataFrame:
     """Add, per entry of ``weights`` (new column -> weight column), the weight of all earlier rows.
 
