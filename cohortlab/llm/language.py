@@ -19,6 +19,8 @@ from cohortlab.functions.columns import quote
 from cohortlab.llm.tables import read_table, tidy
 
 FEATURES = 4096
+#: Lengths in characters at which short texts are judged, each by what training texts cut to it are like.
+LENGTHS = 2 ** np.arange(8)
 UNKNOWN = "und"
 
 
@@ -73,6 +75,17 @@ def cluster(points: np.ndarray, clusters: int, rounds: int = 10) -> tuple[np.nda
     return centres, reach
 
 
+def short_reach(texts: list[str], centres: np.ndarray, idf: np.ndarray, share: float = 0.01) -> np.ndarray:
+    """Per entry of LENGTHS, the similarity to the nearest centroid that all but ``share`` of the texts' middles of that length exceed."""
+    out = np.zeros(len(LENGTHS))
+    for i, n in enumerate(LENGTHS.tolist()):
+        middles = [t[(len(t) - n) // 2:][:n] for t in texts if len(t) >= n]
+        middles = [m for m in middles if has_letter(m)]
+        near = [vectors(middles[at:at + 256], idf) @ centres.T for at in range(0, len(middles), 256)]
+        out[i] = np.quantile(np.concatenate(near).max(1), share) if near else 0
+    return out
+
+
 def fit_centroids(train: DataFrame, sample_per_language: int = 2000, clusters: int = 4,
                   id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, object]:
     """Learn idf from all labelled texts and ``clusters`` centroids per language.
@@ -89,26 +102,27 @@ def fit_centroids(train: DataFrame, sample_per_language: int = 2000, clusters: i
     sample = (train.join(F.broadcast(sizes), "lang")  # one row per language
                    .where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < share * 1_000_003))
 
-    schema = pa.schema([("lang", pa.string()), ("centre", pa.list_(pa.float32())), ("reach", pa.float64())])
+    schema = pa.schema([("lang", pa.string()), ("centre", pa.list_(pa.float32())), ("reach", pa.float64()),
+                        ("short", pa.list_(pa.float64()))])
 
     def fit(rows: pa.Table) -> pa.Table:
         texts = [t for t in rows.sort_by("id")["text"].to_pylist() if has_letter(t)]
         centres, reach = cluster(vectors(texts, idf), clusters) if texts else ([], [])
-        return pa.table([[rows["lang"][0].as_py()] * len(centres), list(centres), reach], schema=schema)
-    found = sorted(sample.groupBy("lang").applyInArrow(fit, "lang string, centre array<float>, reach double").collect())
-    return {"idf": idf, "langs": [r[0] for r in found], "reach": np.array([r[2] for r in found]),
+        short = [short_reach(texts, centres, idf)] * len(centres) if texts else []
+        return pa.table([[rows["lang"][0].as_py()] * len(centres), list(centres), reach, short], schema=schema)
+    found = sorted(sample.groupBy("lang").applyInArrow(fit, "lang string, centre array<float>, reach double, short array<double>").collect())
+    return {"idf": idf, "langs": [r[0] for r in found], "reach": np.array([[*r[3], r[2]] for r in found]).reshape(-1, len(LENGTHS) + 1),
             "centres": np.array([r[1] for r in found], np.float32).reshape(-1, FEATURES)}
 
 
-def identify_languages(docs: DataFrame, model: dict[str, object], reject_at: float = 0.5, judged_from: int = 200,
-                       text_col: str = "text") -> DataFrame:
+def identify_languages(docs: DataFrame, model: dict[str, object], reject_at: float = 0.5, text_col: str = "text") -> DataFrame:
     """Add lang_pred, score (cosine to the nearest centroid, 0 to 1) and rejected to every row.
 
     A text that is null or has no letter is ``und`` with score 0 and rejected.
     Another is rejected when its cosine is below ``reject_at`` times the least
-    that its centroid has to its own training texts, unless it has fewer than
-    ``judged_from`` characters, too few to be like any language.  Ties go to the language
-    first in the alphabet.  A model without languages names ``und`` and rejects
+    that its centroid has to its own training texts.  Short texts are less like
+    any centroid, so those under 256 characters are held against training texts
+    cut to the same length, or up to half as long; a word of a few letters can pass for any language.  Ties go to the language first in the alphabet.  A model without languages names ``und`` and rejects
     only texts without letters.  Columns of the new ones' names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -124,8 +138,8 @@ def identify_languages(docs: DataFrame, model: dict[str, object], reject_at: flo
             similarity = vectors((texts[i].as_py() for i in rows), m["idf"]) @ m["centres"].T
             best = similarity.argmax(1)
             scores[rows] = similarity[np.arange(len(rows)), best].astype(float).clip(0, 1)
-            long = np.array([len(texts[i].as_py()) >= judged_from for i in rows])
-            rejected[rows] = long & (scores[rows] < reject_at * m["reach"][best])
+            length = np.searchsorted(np.append(LENGTHS, 2 * LENGTHS[-1]), [len(texts[i].as_py()) for i in rows], "right") - 1
+            rejected[rows] = scores[rows] < reject_at * m["reach"][best, length]
             for i, k in zip(rows, best):
                 langs[i] = m["langs"][k]
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores), pa.array(rejected)],

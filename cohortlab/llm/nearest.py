@@ -10,21 +10,24 @@ found there goes with them to all other shards, where it prunes from the start.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from fractions import Fraction
+from math import floor, isfinite
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from cohortlab.llm.tables import read_table
 from cohortlab.session import reliable_checkpoint
 
-LOWEST = -(1 << 62)
+#: Scores beyond a long's range count as its ends.
+LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
 
 
 class KDTree:
-    """Median splits down to small leaves; integer vectors, compared exactly."""
+    """Median splits down to small leaves; vectors of whole numbers, compared exactly."""
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, leaf: int = 64) -> None:
         order = np.argsort(ids, kind="stable")
@@ -47,15 +50,15 @@ class KDTree:
 
     def _bound(self, node: int, query: np.ndarray) -> float:
         low, high = self.nodes[node][:2]
-        return float(np.maximum(query * low, query * high).sum())
+        return max(np.maximum(query * low, query * high).sum(), LOWEST)
 
-    def search(self, query_id: int, query: np.ndarray, k: int, floor: int) -> list[tuple[int, int]]:
-        """The k best (score, id) but the query's own row, ties to the smaller id; none below ``floor``."""
+    def search(self, query_id: int, query: np.ndarray, k: int, lowest: int) -> list[tuple[int, int]]:
+        """The k best (score, id) but the query's own row, ties to the smaller id; none below ``lowest``."""
         best: list[tuple[int, int]] = []  # least first: (score, -id)
         queue = [(-self._bound(0, query), 0)]
         while queue:
             bound, node = heapq.heappop(queue)
-            if -bound < (max(floor, best[0][0]) if len(best) == k else floor):
+            if -bound < (max(lowest, best[0][0]) if len(best) == k else lowest):
                 break
             _, _, rows, left, right = self.nodes[node]
             if rows is None:
@@ -63,10 +66,12 @@ class KDTree:
                     heapq.heappush(queue, (-self._bound(child, query), child))
                 continue
             scores = self.points[rows] @ query
-            least = max(floor, best[0][0]) if len(best) == k else floor
+            if scores.dtype == object:
+                scores = np.array([min(max(s, LOWEST), HIGHEST) for s in scores], np.int64)
+            least = max(lowest, best[0][0]) if len(best) == k else lowest
             keep = np.flatnonzero((scores >= least) & (self.ids[rows] != query_id))
             if len(keep) > k:
-                keep = keep[np.lexsort((self.ids[rows[keep]], -scores[keep]))[:k]]
+                keep = keep[np.lexsort((-self.ids[rows[keep]], scores[keep]))[-k:]]
             for i in keep:
                 found = (int(scores[i]), -int(self.ids[rows[i]]))
                 if len(best) < k:
@@ -76,21 +81,35 @@ class KDTree:
         return [(s, -i) for s, i in sorted(best, reverse=True)]
 
 
-def _matrix(column: pa.ChunkedArray, rows: int) -> np.ndarray:
-    """Whole numbers as doubles, whose products and sums here stay exact."""
-    return np.asarray(column.combine_chunks().flatten(), dtype=np.float64).reshape(rows, -1)
+def whole_vectors(vectors: list[np.ndarray], scale: float) -> list[np.ndarray]:
+    """The matrices times ``scale``, rounded down, in numbers whose products and sums stay exact.
+
+    Those are doubles unless a component is so large that they would round; then they are Python's whole numbers.
+    """
+    with np.errstate(over="ignore"):
+        scaled = [np.floor(v * scale) for v in vectors]
+        if max(np.abs(v).max() for v in scaled) ** 2 * vectors[0].shape[1] < 1 << 53:
+            return scaled
+    exact = lambda x, y: int(y) if isfinite(y) else floor(Fraction(x) * Fraction(scale))
+    return [np.array([exact(*pair) for pair in zip(v.ravel().tolist(), y.ravel().tolist())], object).reshape(v.shape)
+            for v, y in zip(vectors, scaled)]
+
+
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(column.combine_chunks().flatten(), dtype=np.float64).reshape(len(column), -1)
 
 
-def _search_shards(points: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+def _search_shards(points: DataFrame, queries: DataFrame, k: int, scale: float) -> DataFrame:
     """The k best rows for each query within each (dims, shard, block) that it is sent to."""
     schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []
         if left.num_rows and right.num_rows:
-            tree = KDTree(left["id"].to_numpy(), _matrix(left["vector"], left.num_rows))
-            for query, vector, floor in zip(right["id"].to_pylist(), _matrix(right["vector"], right.num_rows), right["floor"].to_pylist()):
-                found += [(query, i, s) for s, i in tree.search(query, vector, k, floor)]
+            points, asked = whole_vectors([_matrix(left["vector"]), _matrix(right["vector"])], scale)
+            tree = KDTree(left["id"].to_numpy(), points)
+            for query, vector, least in zip(right["id"].to_pylist(), asked, right["floor"].to_pylist()):
+                found += [(query, i, s) for s, i in tree.search(query, vector, k, least)]
         return pa.table([pa.array(c, pa.int64()) for c in zip(*found)] or [pa.array([], pa.int64())] * 3, schema=schema)
     keys = ["dims", "shard", "block"]
     return points.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score long")
@@ -101,14 +120,15 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5, scale: float = 256.0, s
     """Return (query_id, rank, vec_id, score): the k highest inner products for each row that meets ``is_query``.
 
     Components are scaled and rounded down to whole numbers, so scores are
-    exact.  Ties go to the smaller id.  A row is no candidate for its own id.
+    exact; one beyond a long's range is given as the range's end.  Ties go to the smaller id.  A row is no candidate for its own id.
     Null vectors, empty ones and those with null or non-finite components take
     no part; vectors of different lengths are never compared.  A query with
     fewer than k candidates returns them all.  ``is_query`` is SQL over ``id``.
     """
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")).where(
-        "id IS NOT NULL AND size(v) > 0 AND forall(v, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < 1e300)")
-    rows = rows.select("id", F.transform("v", lambda x: F.floor(x * scale).cast("int")).alias("vector"),
+    single = vectors.select(vector_col).schema[0].dataType == ArrayType(FloatType())  # these take half the room until they are compared
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(f"array<{'float' if single else 'double'}>").alias("v")).where(
+        "id IS NOT NULL AND size(v) > 0 AND forall(v, x -> x IS NOT NULL AND NOT isnan(x) AND abs(double(x)) < double('Infinity'))")
+    rows = rows.select("id", F.col("v").alias("vector"),
                        F.size("v").alias("dims"), F.expr(is_query).alias("asks"))
     rows = reliable_checkpoint(rows)
     counts = {r[0]: (r[1], r[2]) for r in rows.groupBy("dims").agg(F.count(F.lit(1)), F.count_if("asks")).collect()}
@@ -119,7 +139,7 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5, scale: float = 256.0, s
     home = rows.withColumns({"shard": F.pmod(F.xxhash64("id"), F.lit(shards)), "home": F.pmod(F.hash("id"), F.lit(blocks))})
     points = home.select("id", "vector", "dims", "shard", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     queries = home.where("asks").select("id", "vector", "dims", "shard", F.col("home").alias("block"), F.lit(LOWEST).alias("floor"))
-    found = reliable_checkpoint(_search_shards(points, queries, k))
+    found = reliable_checkpoint(_search_shards(points, queries, k, scale))
     if shards > 1:
         floors = found.groupBy(F.col("query_id").alias("id")).agg(
             F.when(F.count(F.lit(1)) >= k, F.min("score")).otherwise(LOWEST).alias("kth"))
@@ -127,7 +147,7 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5, scale: float = 256.0, s
                          .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where("shard <> home")
                          .select("id", "vector", "dims", F.col("shard").cast("long").alias("shard"), "block",
                                  F.coalesce("kth", F.lit(LOWEST)).alias("floor")))
-        found = found.union(_search_shards(points, onward.toDF(*onward.columns), k))
+        found = found.union(_search_shards(points, onward.toDF(*onward.columns), k, scale))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
                  .select("query_id", "rank", "vec_id", "score"))

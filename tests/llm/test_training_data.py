@@ -243,6 +243,31 @@ def test_top_k_equals_brute_force(spark):
     assert set(map(tuple, got.collect())) == want
 
 
+def test_top_k_of_huge_components(spark):
+    """Scores are exact where doubles would round, and end where a long does."""
+    search = lambda vectors: [(r.vec_id, r.score) for r in nearest.top_k(spark.createDataFrame(
+        list(vectors.items()), "vec_id long, embedding array<double>"), "id = 0", 9).orderBy("rank").collect()]
+    big = 500_000 * 256
+    assert search({0: [5e5, 1 / 256], 1: [5e5, 1 / 256], 2: [5e5, 3 / 256], 3: [5e5, 2 / 256]}) == [
+        (2, big * big + 3), (3, big * big + 2), (1, big * big + 1)]
+    assert search({0: [1e8, 3.0], 1: [1e8, 2.0], 3: [-1e305, 1.0], 4: [1.5e308, 1.0], 6: [0.0, 1.0]}) == [
+        (1, (1 << 63) - 1), (4, (1 << 63) - 1), (6, 768 * 256), (3, -(1 << 63))]
+
+
+def test_short_texts_of_an_unknown_language_are_rejected(spark):
+    """Languages learned from made-up prose; a short text is held against training texts of its length."""
+    english = "the river and a small house near old trees where people walk every morning with their children".split()
+    german = "der Fluss und ein kleines Haus bei alten Bäumen wo die Leute jeden Morgen mit ihren Kindern gehen".split()
+    text = lambda seed, words, n: " ".join(random.Random(seed).choices(words, k=n))
+    train = [(i, text(i, w, 60), lang) for i, (w, lang) in enumerate([(english, "en"), (german, "de")] * 60)]
+    model = language.fit_centroids(spark.createDataFrame(train, "doc_id long, text string, lang string"))
+    known = [(text(900 + n, w, n), lang) for n in (3, 5, 9, 20, 40) for w, lang in ((english, "en"), (german, "de"))]
+    unknown = ["ένα μικρό σπίτι", "маленький дом у старых деревьев", "talo joen varrella " * 4, "古い木のそばの小さな家に人々が住んでいる"]
+    rows = spark.createDataFrame([(t, lang) for t, lang in known] + [(t, None) for t in unknown], "text string, lang string")
+    for r in language.identify_languages(rows, model).collect():
+        assert r.rejected == (r.lang is None) and r.lang in (None, r.lang_pred), r
+
+
 def test_language_held_out(spark, sf001, empty):
     got = language.document_languages(spark, sf001)
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
