@@ -33,7 +33,7 @@ from cohortlab.session import reliable_checkpoint
 END = b""  # no word is empty, so it stands for the end of a text, and for what precedes the first word
 #: Words without a place among the most frequent ones are numbered from here on, by a hash.
 RARE = 1 << 62
-GROUP_WORDS = 3_000_000
+GROUP_WORDS = 2_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Two neighbouring words, and twice the text's place in its block, plus one if the text is learned from.
 PAIR = np.dtype([("before", "<i8"), ("word", "<i8"), ("text", "<u4")])
@@ -79,7 +79,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             if sum(map(len, found)) > 500_000:
                 yield from flush()
         yield from flush()
-    return docs.select("text", "learn").mapInArrow(count, "word binary, n long, uses long").groupBy("word").agg(
+    return docs.select("text", "learn").mapInArrow(tidy(count), "word binary, n long, uses long").groupBy("word").agg(
         F.sum("n").alias("n"), F.sum("uses").alias("uses"))
 
 
@@ -167,7 +167,7 @@ def context_counts(numbered: DataFrame, end: int, heavy: int, crowd: float) -> l
                 first = np.flatnonzero(np.append(True, (b[1:] != b[:-1]) | (w[1:] != w[:-1])))
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (b[first], w[first], np.add.reduceat(
                     learn[order].astype(np.int64), first), np.diff(np.append(first, len(order))))], names=["before", "word", "n", "uses"])
-    pairs = numbered.mapInArrow(count, "before long, word long, n long, uses long").groupBy("before", "word").agg(
+    pairs = numbered.mapInArrow(tidy(count), "before long, word long, n long, uses long").groupBy("before", "word").agg(
         F.sum("n").alias("n"), F.sum("uses").alias("uses"))
     return pairs.groupBy("before").agg(F.sum("n"), F.count_if(F.col("n") > 0), F.collect_list(
         F.when(F.col("uses") > crowd, F.struct("word", "n")))).collect() if heavy else []
@@ -223,6 +223,7 @@ def score_texts(docs: DataFrame, learn: str, frequent: int = 200_000, discount:
     for before, n, different, pairs in context_counts(numbered, end, heavy, crowd):
         contexts[:, before] = n, different
         crowded |= {before << 32 | word: n for word, n in pairs}
+    release_shuffles(spark)
     codes = np.array(sorted(crowded), np.int64)
     counts = spark.sparkContext.broadcast((top["n"].to_numpy(), contexts, codes, np.array([crowded[c] for c in codes.tolist()], np.int64)))
 
@@ -311,10 +312,10 @@ def score_texts(docs: DataFrame, learn: str, frequent: int = 200_000, discount:
                 sums[:, text] += found
         return pa.table({"id": ids, "n_tokens": sizes, "n_known": sums[0].astype(np.int64), "train_tokens": np.full(len(ids), tokens),
                          "base_score": sums[1], "score": sums[2]})
-    met = (numbered.mapInArrow(rare_words, "word binary, number long, task int").distinct()
+    met = (numbered.mapInArrow(tidy(rare_words), "word binary, number long, task int").distinct()
                .join(vocabulary.select("word", "n"), "word").select("task", "number", "n"))
     kind = "block long, size long, data binary, ids array<long>, sizes array<long>"
-    scored = numbered.mapInArrow(pack, f"task int, {kind}").groupBy("task").cogroup(met.groupBy("task")).applyInArrow(score, kind)
+    scored = numbered.mapInArrow(tidy(pack), f"task int, {kind}").groupBy("task").cogroup(met.groupBy("task")).applyInArrow(score, kind)
     return scored.groupBy("block").applyInArrow(total, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
                                                 ).withColumnRenamed("id", id_col)
 

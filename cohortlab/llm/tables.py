@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ctypes
 import gc
+import time
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -42,10 +43,13 @@ def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps that nothing refers to any more.
 
     Spark does so only after a garbage collection on the driver, which may not
-    come before the next large shuffle is written beside them.
+    come before the next large shuffle is written beside them.  What one
+    collection frees may hold the last reference to the next, so there are a few.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(4):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.1)  # Spark's cleaner and the Python gateway let go in threads of their own
 
 
 def running_positions(df: DataFrame, order: Sequence[str], weights: dict[str, str]) -> DataFrame:
