@@ -14,7 +14,6 @@ do so is dealt evenly.
 
 from __future__ import annotations
 
-import hashlib
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain, repeat
@@ -22,6 +21,7 @@ from itertools import chain, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,11 +102,19 @@ def blocks(batches: Iterator[pa.RecordBatch], most: int = 4_000_000) -> Iterator
         yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if a < b)
 
 
+def rare_number(word: bytes) -> int:
+    """The number of a rare word; ``RARE_NUMBER`` is the same in SQL."""
+    return RARE | xxhash.xxh64_intdigest(word, 42) >> 2
+
+
+RARE_NUMBER = f"{RARE} | shiftrightunsigned(xxhash64(word), 2)"
+
+
 def number_words(docs: DataFrame, names: object) -> DataFrame:
     """The texts of docs (text, learn, id, row) in blocks, their words as numbers: splitting texts is slow, so it is done once.
 
     A word's number is its place among the frequent ``names``.  Rare words are numbered -1, -2 and so on within their block, which
-    spells them out.
+    lists their hashes.
     """
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = {w: i for i, w in enumerate(names.value)}
@@ -121,10 +129,10 @@ def number_words(docs: DataFrame, names: object) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 pa.array([batch.column(3)[0].as_py()]), pa.array([batch.column(1).to_pylist()], pa.list_(pa.bool_())),
                 pa.array([batch.column(2).to_pylist()], pa.list_(pa.int64())), pa.array([[len(s) for s in split]], pa.list_(pa.int64())),
-                pa.array([pa.compress(numbers.tobytes(), "zstd", asbytes=True)], pa.binary()), pa.array([list(rare)], pa.list_(pa.binary()))],
+                pa.array([pa.compress(numbers.tobytes(), "zstd", asbytes=True)], pa.binary()), pa.array([list(map(rare_number, rare))], pa.list_(pa.int64()))],
                 names=["block", "learn", "ids", "sizes", "numbers", "rare"])
     return docs.select("text", "learn", "id", "row").mapInArrow(
-        tidy(number), "block long, learn array<boolean>, ids array<long>, sizes array<long>, numbers binary, rare array<binary>")
+        tidy(number), "block long, learn array<boolean>, ids array<long>, sizes array<long>, numbers binary, rare array<long>")
 
 
 class Block:
@@ -135,8 +143,7 @@ class Block:
         self.sizes = np.array(row["sizes"], np.int64)
         size = int(self.sizes.sum())
         numbers = np.frombuffer(pa.decompress(row["numbers"], size * 4, "zstd", asbytes=True), np.int32)
-        self.rare = row["rare"]
-        self.hashes = np.array([RARE | int.from_bytes(hashlib.blake2b(w, digest_size=8).digest()) >> 2 for w in self.rare], np.int64)
+        self.hashes = np.array(row["rare"], np.int64)
         self.is_rare = np.flatnonzero(numbers < 0)
         self.places = -1 - numbers[self.is_rare]
         self.numbers = numbers.astype(np.int64)
@@ -246,8 +253,7 @@ def score_texts(docs: DataFrame, learn: str, frequent: int = 200_000, discount:
             at = block.is_rare
             tasks = task(deal(preceding(block.numbers, end)[at], block.numbers[at])).astype(np.int64)
             place, tasks = np.divmod(np.unique(block.places * np.int64(parts) + tasks), parts)
-            yield pa.RecordBatch.from_arrays([pa.array([block.rare[i] for i in place.tolist()], pa.binary()), pa.array(block.hashes[place]),
-                                              pa.array(tasks.astype(np.int32))], names=["word", "number", "task"])
+            yield pa.RecordBatch.from_arrays([pa.array(block.hashes[place]), pa.array(tasks.astype(np.int32))], names=["number", "task"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read_blocks(batches):
@@ -312,8 +318,9 @@ def score_texts(docs: DataFrame, learn: str, frequent: int = 200_000, discount:
                 sums[:, text] += found
         return pa.table({"id": ids, "n_tokens": sizes, "n_known": sums[0].astype(np.int64), "train_tokens": np.full(len(ids), tokens),
                          "base_score": sums[1], "score": sums[2]})
-    met = (numbered.mapInArrow(tidy(rare_words), "word binary, number long, task int").distinct()
-               .join(vocabulary.select("word", "n"), "word").select("task", "number", "n"))
+    # one shuffle serves both the distinct rows and the join; a rare word has few of them
+    met = (numbered.mapInArrow(tidy(rare_words), "number long, task int").repartition("number").distinct()
+                   .join(vocabulary.select(F.expr(RARE_NUMBER).alias("number"), "n"), "number").select("task", "number", "n"))
     kind = "block long, size long, data binary, ids array<long>, sizes array<long>"
     scored = numbered.mapInArrow(tidy(pack), f"task int, {kind}").groupBy("task").cogroup(met.groupBy("task")).applyInArrow(score, kind)
     return scored.groupBy("block").applyInArrow(total, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
