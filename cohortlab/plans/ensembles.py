@@ -97,8 +97,10 @@ def build_stacked_classifier(trainer: Trainer) -> DataFrame:
     """Every row's probability from each single classifier, and from one that learned how far to trust each."""
     out = trainer.rows.select(*KEYS, "split", F.col(LABEL).cast("int").alias(B.LABEL))
     names = list(trainer.specs)
-    for name in names:
-        out = join_null_safe(out, held_out_probabilities(trainer, name).withColumnRenamed("probability", name), KEYS)
+    with ThreadPoolExecutor(len(names)) as pool:
+        found = list(pool.map(lambda name: held_out_probabilities(trainer, name), names))
+    for name, single in zip(names, found):
+        out = join_null_safe(out, single.withColumnRenamed("probability", name), KEYS)
     singles = reliable_checkpoint(out)
     rows = assemble_features(singles.withColumn(LABEL, F.col(B.LABEL).cast("double")), names, FEATURES, keep=[*KEYS, LABEL, "split"])
     trust = ModelSpec("stacked", lambda: LogisticRegression(featuresCol=FEATURES, labelCol=LABEL, regParam=0.01), "", lambda: None)
