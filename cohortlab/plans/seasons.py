@@ -82,7 +82,7 @@ def predictions_of(train: DataFrame, test: DataFrame, spec: ModelSpec) -> DataFr
     if low == high:
         scored = test.select(*KEYS, LABEL, F.lit(low).cast("double").alias("probability"), F.lit(low).cast("int").alias("prediction"))
     else:
-        scored = score(spec.build().fit(layout(train, KEYS, spec.rows_per_partition)), test, [*KEYS, LABEL])
+        scored = score(spec.build().fit(layout(train, KEYS, spec.rows_per_partition, spec.spread)), test, [*KEYS, LABEL])
     return scored.select(*KEYS, F.col(LABEL).cast("int").alias(B.LABEL), "probability", "prediction")
 
 
