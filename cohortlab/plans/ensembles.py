@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from cohortlab.operators import metrics as M
 from cohortlab.operators.combine import join_null_safe
 from cohortlab.operators.features import assemble_features
-from cohortlab.operators.models import FEATURES, FOLD, LABEL, ModelSpec, forest_spec, model_input
+from cohortlab.operators.models import FEATURES, FOLD, LABEL, ModelSpec, forest_spec, layout, model_input, score
+from cohortlab.operators.perceptron import ALL, PerceptronClassifier
 from cohortlab.operators.profiling import running_total
 from cohortlab.plans import baseball as B
 from cohortlab.plans.feature_build import build_season_feature_table
@@ -88,6 +89,11 @@ def held_out_probabilities(trainer: Trainer, name: str, folds: int = 4, at_once:
     spec, train = trainer.specs[name], trainer.train
     tasks = [(train.where(F.col(FOLD) != f), train.where(F.col(FOLD) == f)) for f in range(folds)]
     tasks.append((train, trainer.rows.where("split = 'test'")))
+    est = spec.build()
+    if isinstance(est, PerceptronClassifier) and est.learns_in_tasks(train):
+        models = est.fit_folds(layout(train, [*KEYS, "split"], spec.rows_per_partition, spec.spread), FOLD, folds)
+        parts = [score(models[left], rows, KEYS) for left, (_, rows) in zip([*range(folds), ALL], tasks)]
+        return reduce(DataFrame.unionByName, parts).select(*KEYS, "probability")
     with ThreadPoolExecutor(at_once) as pool:
         parts = list(pool.map(lambda task: predictions_of(*task, spec), tasks))
     return reduce(DataFrame.unionByName, parts).select(*KEYS, "probability")
